@@ -177,18 +177,22 @@ SELECT position, label, watch_count, watch_count / sum(watch_count) OVER () AS s
   FROM (SELECT *, row_number() OVER (ORDER BY watch_count DESC, genre ASC) AS rk FROM genre_popularity)
   GROUP BY 1, 2) WHERE watch_count > 0
 """)
-GENRE_SCORECARD_SQL = with_ctes(*CONTENT_CTES, """
-SELECT CAST(t.rk AS INTEGER) AS rank, t.genre, t.watch_count, coalesce(c.watch_completion, 0.0) AS watch_completion
-FROM (SELECT genre, watch_count, row_number() OVER (ORDER BY watch_count DESC, genre ASC) AS rk
-      FROM genre_popularity) t
-LEFT JOIN genre_completion c ON c.genre = t.genre WHERE t.rk <= 3
-""")
-CONTENT_STATS_SQL = with_ctes(*CONTENT_CTES, TOP_GENRES_CTE, TOP_GENRES_BY_COMPLETION_CTE, TOP_MOVIES_CTE, """
-SELECT 'genre_popularity' AS metric, rank, genre AS key, genre AS label, CAST(watch_count AS DOUBLE) AS value
-FROM top_genres
-UNION ALL SELECT 'genre_completion', rank, genre, genre, watch_completion FROM top_genres_by_completion
-UNION ALL SELECT 'top_content', rank, movie_id, title, watch_time FROM top_movies
+GENRE_SCORECARD_CTE = r"""
+genre_scorecard AS (
+  SELECT CAST(t.rk AS INTEGER) AS rank, t.genre, t.watch_count, coalesce(c.watch_completion, 0.0) AS watch_completion
+  FROM (SELECT genre, watch_count, row_number() OVER (ORDER BY watch_count DESC, genre ASC) AS rk
+        FROM genre_popularity) t
+  LEFT JOIN genre_completion c ON c.genre = t.genre WHERE t.rk <= 3)
+"""
+GENRE_SCORECARD_SQL = with_ctes(*CONTENT_CTES, GENRE_SCORECARD_CTE, "SELECT * FROM genre_scorecard")
+CONTENT_STATS_CTES = CONTENT_CTES + (TOP_GENRES_CTE, TOP_GENRES_BY_COMPLETION_CTE, TOP_MOVIES_CTE, r"""
+content_stats AS (
+  SELECT 'genre_popularity' AS metric, rank, genre AS key, genre AS label, CAST(watch_count AS DOUBLE) AS value
+  FROM top_genres
+  UNION ALL SELECT 'genre_completion', rank, genre, genre, watch_completion FROM top_genres_by_completion
+  UNION ALL SELECT 'top_content', rank, movie_id, title, watch_time FROM top_movies)
 """)
+CONTENT_STATS_SQL = with_ctes(*CONTENT_STATS_CTES, "SELECT * FROM content_stats")
 DISTINCT_GENRES_SQL = with_ctes(*TRENDS_CTES, "SELECT DISTINCT genre FROM genre_trends")
 MOVIE_COMPLETION_STATS_SQL = with_ctes(*SUMMARY_CTES, """
 SELECT movie_id, genre, count(*) AS views, count(DISTINCT user_id) AS viewers, sum(watch_time) AS watch_time,

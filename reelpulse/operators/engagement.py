@@ -94,10 +94,11 @@ SELECT country, engagement_level, count(*) AS users,
 FROM user_engagement WHERE country IS NOT NULL AND engagement_level IS NOT NULL
 GROUP BY country, engagement_level
 """)
-ENGAGEMENT_STATS_SQL = with_ctes(*ENGAGEMENT_CTES, ENGAGEMENT_DISTRIBUTION_CTE, WATCH_TIME_BY_AGE_CTE,
-                                 COHORT_RETENTION_CTE, """
-SELECT 'engagement_distribution' AS metric, engagement_level AS key, CAST(users AS DOUBLE) AS value
-FROM engagement_distribution
-UNION ALL SELECT 'age_watch_time', age_group, watch_time FROM watch_time_by_age
-UNION ALL SELECT 'cohort_retention', signup_month, retention_rate FROM cohort_retention
+ENGAGEMENT_STATS_CTES = ENGAGEMENT_CTES + (ENGAGEMENT_DISTRIBUTION_CTE, WATCH_TIME_BY_AGE_CTE, COHORT_RETENTION_CTE, r"""
+engagement_stats AS (
+  SELECT 'engagement_distribution' AS metric, engagement_level AS key, CAST(users AS DOUBLE) AS value
+  FROM engagement_distribution
+  UNION ALL SELECT 'age_watch_time', age_group, watch_time FROM watch_time_by_age
+  UNION ALL SELECT 'cohort_retention', signup_month, retention_rate FROM cohort_retention)
 """)
+ENGAGEMENT_STATS_SQL = with_ctes(*ENGAGEMENT_STATS_CTES, "SELECT * FROM engagement_stats")

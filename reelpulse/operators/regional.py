@@ -119,22 +119,27 @@ SELECT genre, count(*) AS country_count FROM top_genre_by_country GROUP BY genre
 COUNTRIES_FOR_GENRE_SQL = with_ctes(*REGIONAL_CTES, """
 SELECT country FROM top_genre_by_country WHERE genre = 'Drama'
 """)
-FIRST_TOP_GENRE_COUNTRIES_SQL = with_ctes(*REGIONAL_CTES, """
-SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS position, country, genre
-FROM (SELECT * FROM top_genre_by_country ORDER BY country LIMIT 4)
-""")
+FIRST_TOP_GENRE_COUNTRIES_CTE = r"""
+first_top_genre_countries AS (
+  SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS position, country, genre
+  FROM (SELECT * FROM top_genre_by_country ORDER BY country LIMIT 4))
+"""
+FIRST_TOP_GENRE_COUNTRIES_SQL = with_ctes(*REGIONAL_CTES, FIRST_TOP_GENRE_COUNTRIES_CTE,
+                                          "SELECT * FROM first_top_genre_countries")
 GENRE_COUNTRY_MATRIX_SQL = with_ctes(*TRENDS_CTES, """
 SELECT c.country, g.genre, coalesce(t.popularity_score, 0.0) AS popularity_score
 FROM (SELECT DISTINCT country FROM genre_trends) c
 CROSS JOIN (SELECT DISTINCT genre FROM genre_trends) g
 LEFT JOIN genre_trends t ON t.country = c.country AND t.genre = g.genre
 """)
-GENRE_COUNTRY_STATS_SQL = with_ctes(*REGIONAL_CTES, """
-SELECT 'top_genre_by_country' AS metric, country AS key, genre AS value FROM top_genre_by_country
-UNION ALL
-SELECT 'genre_countries', genre, array_to_string(list_sort(list(DISTINCT country)), ', ')
-FROM top_genre_by_country GROUP BY genre
-""")
+GENRE_COUNTRY_STATS_CTE = r"""
+genre_country_stats AS (
+  SELECT 'top_genre_by_country' AS metric, country AS key, genre AS value FROM top_genre_by_country
+  UNION ALL
+  SELECT 'genre_countries', genre, array_to_string(list_sort(list(DISTINCT country)), ', ')
+  FROM top_genre_by_country GROUP BY genre)
+"""
+GENRE_COUNTRY_STATS_SQL = with_ctes(*REGIONAL_CTES, GENRE_COUNTRY_STATS_CTE, "SELECT * FROM genre_country_stats")
 
 PROFILED_VIEWS_CTE = r"""
 profiled_views AS (

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 
 def with_ctes(*parts: str) -> str:
-    """``WITH a AS (...), b AS (...) <final select>``: the last part is the select."""
+    """``WITH a AS (...), b AS (...) <final select>``: the last part is the select.
+
+    A fragment listed twice (shared by two inputs) is kept once, in its
+    first place.
+    """
     *ctes, body = parts
-    if not ctes:
+    unique = list(dict.fromkeys(c.strip() for c in ctes))
+    if not unique:
         return body.strip()
-    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + body.strip()
+    return "WITH " + ",\n".join(unique) + "\n" + body.strip()

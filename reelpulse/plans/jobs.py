@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, cleaning, content, engagement, regional
+from ..operators import activity, approx, audits, cleaning, content, engagement, regional
+from . import etl, report
 from .viewing import ViewingData
 
 
@@ -214,3 +215,72 @@ def genre_completion_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 def age_group_genre_views(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ViewingData(spark, data_dir)
     return regional.age_group_genre_views(data.summary, data.users)
+
+
+# Audits
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ViewingData(spark, data_dir)
+    raw = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
+    return audits.row_count_audit(raw, data.marts())
+
+
+def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ViewingData(spark, data_dir)
+    raw = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
+    clean = {"watch_logs": data.views, "movies": data.movies, "users": data.users}
+    return audits.input_quality_profile(raw, clean)
+
+
+def orphan_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ViewingData(spark, data_dir)
+    return audits.orphan_view_audit(data.inputs.watch_logs, data.inputs.movies, data.inputs.users, data.as_of)
+
+
+def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_arrival_audit(ViewingData(spark, data_dir).inputs.watch_logs)
+
+
+def duplicate_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_view_audit(ViewingData(spark, data_dir).inputs.watch_logs)
+
+
+# Estimates
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(ViewingData(spark, data_dir).views)
+
+
+def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_weekly_active_users(ViewingData(spark, data_dir).views)
+
+
+def approx_distinct_viewers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_viewers_per_movie(ViewingData(spark, data_dir).summary)
+
+
+def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_movies(ViewingData(spark, data_dir).summary)
+
+
+def approx_genre_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_genre_median_duration(ViewingData(spark, data_dir).inputs.movies)
+
+
+# Batch job, analysis and storage
+def etl_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.etl_marts_refresh(spark, data_dir)
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.analysis_report(spark, data_dir)
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.executive_summary(spark, data_dir)
+
+
+def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.export_marts_csv(spark, data_dir)
+
+
+def daily_partition_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.daily_partition_append(spark, data_dir)
