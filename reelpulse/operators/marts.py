@@ -38,9 +38,9 @@ def watch_summary(views: DataFrame, movies: DataFrame, broadcast_movies: bool |
     if broadcast_movies is None:
         broadcast_movies = fits_broadcast(movies)
     catalogue = maybe_broadcast(movies.select("movie_id", "title", "genre", "duration"), broadcast_movies)
-    return (views.join(catalogue, "movie_id", "left")
-            .withColumn("watch_completion", watch_completion("watch_time", "duration"))
-            .select(*WATCH_SUMMARY_COLUMNS))
+    return views.join(catalogue, "movie_id", "left").select(
+        *[watch_completion("watch_time", "duration").alias(c) if c == "watch_completion" else c
+          for c in WATCH_SUMMARY_COLUMNS])
 
 
 def per_user_totals(views: DataFrame) -> DataFrame:
@@ -65,11 +65,15 @@ def user_engagement(views: DataFrame, users: DataFrame, as_of: _dt.datetime | st
                                 "watch_count": F.coalesce(F.col("watch_count"), F.lit(0).cast("long"))}))
     else:
         joined = totals.join(profile, "user_id", "left")
-    return (joined
-            .withColumn("days_since_signup", days_since_signup("signup_date", as_of))
-            .withColumn("avg_daily_watch", avg_daily_watch("watch_time", "days_since_signup"))
-            .withColumn("engagement_level", engagement_level("avg_daily_watch"))
-            .select(*USER_ENGAGEMENT_COLUMNS))
+    return joined.select(*engagement_columns(as_of))
+
+
+def engagement_columns(as_of: _dt.datetime | str) -> list:
+    """The per-user output columns, from user_id, watch_time, watch_count and the profile columns."""
+    days = days_since_signup("signup_date", as_of)
+    avg = avg_daily_watch("watch_time", days)
+    return ["user_id", "watch_time", "watch_count", "name", "country", "age_group", "signup_date",
+            days.alias("days_since_signup"), avg.alias("avg_daily_watch"), engagement_level(avg).alias("engagement_level")]
 
 
 def genre_trends(summary: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, approx, audits, cleaning, content, engagement, regional
+from ..operators import activity, affinity, approx, audits, cleaning, content, engagement, regional
 from . import etl, report
 from .viewing import ViewingData
 
@@ -284,3 +284,8 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_partition_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.daily_partition_append(spark, data_dir)
+
+
+# Discovery
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.user_genre_affinity(ViewingData(spark, data_dir).summary)

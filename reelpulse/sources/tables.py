@@ -20,17 +20,12 @@ class Inputs:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw input ``name`` (``<data_dir>/<name>.parquet``) with its declared columns.
+    """Read raw input ``name`` (``<data_dir>/<name>.parquet``) with its declared schema.
 
-    Columns are selected by name and cast to the declared type, so extra
-    columns in the files are never read and a missing one fails at once.
+    Columns bind by name, extra columns in the files are never read, and no
+    file footer has to be opened to plan the scan.
     """
-    df = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
-    schema = schemas.INPUTS[name]
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"input {name} lacks columns {missing}")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schemas.INPUTS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:

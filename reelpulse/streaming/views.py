@@ -33,7 +33,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from .. import schemas
 from ..config import DEFAULT_AS_OF
-from ..functions import avg_daily_watch, calendar_date, days_since_signup, engagement_level, iso_week, iso_year
+from ..functions import calendar_date, iso_week, iso_year
 from ..operators import marts
 from ..operators.cleaning import clean_watch_logs
 from ..operators.joins import fits_broadcast, maybe_broadcast
@@ -140,11 +140,7 @@ def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str
     spark = views.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = (batch.join(profile, "user_id", "left")
-                   .withColumn("days_since_signup", days_since_signup("signup_date", as_of))
-                   .withColumn("avg_daily_watch", avg_daily_watch("watch_time", "days_since_signup"))
-                   .withColumn("engagement_level", engagement_level("avg_daily_watch"))
-                   .select(*marts.USER_ENGAGEMENT_COLUMNS)
+        changed = (batch.join(profile, "user_id", "left").select(*marts.engagement_columns(as_of))
                    .withColumn("bucket", _bucket(buckets)))
         try:
             stored = read_table(spark, table, _BUCKETED_ENGAGEMENT)
