@@ -289,3 +289,7 @@ def daily_partition_append(spark: SparkSession, data_dir: str) -> DataFrame:
 # Discovery
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.user_genre_affinity(ViewingData(spark, data_dir).summary)
+
+
+def co_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.co_watched_movies(ViewingData(spark, data_dir).summary)
