@@ -67,7 +67,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# A quoted empty field ("") is read as this private-use character, then turned
+# back into empty text, so that empty text and null (an empty field) stay apart.
+_QUOTED_EMPTY = "\ue000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back a folder written by ``write_csv`` with its declared schema; no token mapping."""
-    return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
-            .option("enforceSchema", "false").schema(schema).csv(path))
+    raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+           .option("emptyValue", _QUOTED_EMPTY).option("enforceSchema", "false").schema(schema).csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
