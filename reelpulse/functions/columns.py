@@ -52,10 +52,31 @@ def watch_completion(watch_time: Column | str, duration: Column | str) -> Column
             .otherwise(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))))
 
 
+def time_of_day_micros(ts: Column | str) -> Column:
+    """Microseconds since midnight of a zoneless timestamp."""
+    t = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds, for zoneless timestamps, whatever the session time zone.
+
+    Built from the calendar-date difference and the times of day, so no
+    conversion through a zone (and its daylight-saving jumps) takes place.
+    """
+    s, e = _col(start), _col(end)
+    return (F.datediff(e.cast("date"), s.cast("date")).cast("long") * _MICROS_PER_DAY
+            + time_of_day_micros(e) - time_of_day_micros(s))
+
+
 def days_since_signup(signup: Column | str, as_of: _dt.datetime | str) -> Column:
     """Whole days from signup to ``as_of``, rounded down (4.25 gives 4, -0.25 gives -1)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(signup), as_of_literal(as_of))
-    return F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("long")
+    signup, end = _col(signup), as_of_literal(as_of)
+    later_in_day = time_of_day_micros(signup) > time_of_day_micros(end)
+    days = F.datediff(end.cast("date"), signup.cast("date")).cast("long")
+    return (days - F.when(later_in_day, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
 def avg_daily_watch(watch_time: Column | str, days: Column | str) -> Column:

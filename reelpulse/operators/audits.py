@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF
-from ..functions import as_of_literal, calendar_date
+from ..functions import as_of_literal, calendar_date, micros_between
 from .cleaning import CLEAN_MOVIES_CTE, CLEAN_USERS_CTE, CLEAN_VIEWS_CTE, PARSED_MOVIES_CTE
 from .marts import (DAILY_ACTIVE_USERS_CTE, GENRE_TRENDS_CTE, USER_ENGAGEMENT_CTE, WATCH_SUMMARY_CTE,
                     WEEKLY_ACTIVE_USERS_CTE)
@@ -101,7 +101,7 @@ def orphan_view_audit(watch_logs: DataFrame, movies: DataFrame, users: DataFrame
 
 def late_arrival_audit(watch_logs: DataFrame, lateness: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
     """Per event date: views, views received more than ``lateness`` after the event, longest delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("received_at"))
+    delay = micros_between("timestamp", "received_at")
     limit = int(lateness.total_seconds() * _MICROS_PER_SECOND)
     return (watch_logs.filter(F.col("timestamp").isNotNull())
             .groupBy(calendar_date("timestamp").alias("date"))

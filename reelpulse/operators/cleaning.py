@@ -61,10 +61,12 @@ def clean_movies(movies: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
 def clean_users(users: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     """One row per user; missing country and age group become ``Unknown``.
 
-    Rows sharing a user_id are copies of one export, so keeping one row per
-    user_id equals keeping distinct rows while shuffling on one column only.
+    Rows sharing a user_id are copies of one export, so distinct rows are one
+    row per user. The rows are hash-partitioned on user_id and deduplicated
+    within those partitions, which leaves the result partitioned the way
+    every later join on user_id needs it.
     """
-    return (users.dropDuplicates(["user_id"])
+    return (users.repartition("user_id").distinct()
             .select("user_id", "name", "signup_date",
                     F.coalesce(F.col("country"), F.lit(unknown)).alias("country"),
                     F.coalesce(F.col("age_group"), F.lit(unknown)).alias("age_group")))

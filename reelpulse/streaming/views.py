@@ -17,7 +17,9 @@ and restart neither loses nor repeats a report) and maintains a stored table:
   touches.
 
 Rewrites inside ``foreachBatch`` depend only on the state after the batch,
-so replaying a batch after a failure writes the same table again.
+so replaying a batch after a failure writes the same table again. Each job
+takes ``every``: None processes the files that have arrived and stops (a
+scheduled run); an interval such as ``"1 minute"`` keeps the query running.
 """
 
 from __future__ import annotations
@@ -45,9 +47,10 @@ def read_view_stream(spark: SparkSession, source: str, files_per_batch: int = 4)
     return spark.readStream.schema(schemas.WATCH_LOGS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _start(stream: DataFrame, checkpoint: str, mode: str, sink, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, checkpoint: str, mode: str, sink, every: str | None) -> StreamingQuery:
+    """Start ``stream``: with ``every`` None, process what has arrived and stop; else run every interval."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     if callable(sink):
         return writer.foreachBatch(sink).start()
     return writer.format("parquet").start(sink)
@@ -60,47 +63,47 @@ def _overwrite(path: str):
 
 
 def stream_watch_summary(views: DataFrame, movies: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         every: str | None = None) -> StreamingQuery:
     """Append every arriving view, cleaned and enriched, to the Parquet table at ``table``.
 
     ``movies`` is the cleaned catalogue, read whole; it is joined to each
     batch (broadcast when its size allows).
     """
     summary = marts.watch_summary(clean_watch_logs(views), movies, fits_broadcast(movies))
-    return _start(summary, checkpoint, "append", table, available_now)
+    return _start(summary, checkpoint, "append", table, every)
 
 
 def stream_daily_active_users(views: DataFrame, table: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              every: str | None = None) -> StreamingQuery:
     """Keep ``daily_active_users`` current as reports arrive, by event date."""
     pairs = (marts.timed_views(clean_watch_logs(views))
              .select(calendar_date("timestamp").alias("date"), "user_id").dropDuplicates(["date", "user_id"]))
     counts = pairs.groupBy("date").agg(F.count(F.lit(1)).alias("daily_active_users"))
-    return _start(counts, checkpoint, "complete", _overwrite(table), available_now)
+    return _start(counts, checkpoint, "complete", _overwrite(table), every)
 
 
 def stream_weekly_active_users(views: DataFrame, table: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               every: str | None = None) -> StreamingQuery:
     """Keep ``weekly_active_users`` current as reports arrive, by ISO week of the event."""
     pairs = (marts.timed_views(clean_watch_logs(views))
              .select(iso_year("timestamp").alias("year"), iso_week("timestamp").alias("week"), "user_id")
              .dropDuplicates(["year", "week", "user_id"]))
     counts = pairs.groupBy("year", "week").agg(F.count(F.lit(1)).alias("weekly_active_users"))
-    return _start(counts, checkpoint, "complete", _overwrite(table), available_now)
+    return _start(counts, checkpoint, "complete", _overwrite(table), every)
 
 
 def stream_hourly_view_windows(views: DataFrame, table: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               every: str | None = None) -> StreamingQuery:
     """Views and minutes per one-hour event-time window, counting every report however late."""
     timed = marts.timed_views(clean_watch_logs(views))
     windows = (timed.groupBy(F.window("timestamp", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("watch_time"))
                .select(F.col("w.start").alias("window_start"), "views", "watch_time"))
-    return _start(windows, checkpoint, "complete", _overwrite(table), available_now)
+    return _start(windows, checkpoint, "complete", _overwrite(table), every)
 
 
 def stream_genre_trends(views: DataFrame, movies: DataFrame, users: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        every: str | None = None) -> StreamingQuery:
     """Running views per (country, genre); shares are recomputed over the counts after each batch."""
     summary = marts.watch_summary(clean_watch_logs(views), movies, fits_broadcast(movies))
     counts = (summary.filter(F.col("genre").isNotNull())
@@ -112,7 +115,7 @@ def stream_genre_trends(views: DataFrame, movies: DataFrame, users: DataFrame, t
         batch.select("country", "genre", "watch_count", share.alias("popularity_score")) \
             .write.mode("overwrite").parquet(table)
 
-    return _start(counts, checkpoint, "complete", write, available_now)
+    return _start(counts, checkpoint, "complete", write, every)
 
 
 _BUCKETED_ENGAGEMENT = StructType(list(schemas.USER_ENGAGEMENT.fields) + [StructField("bucket", IntegerType(), True)])
@@ -124,7 +127,7 @@ def _bucket(buckets: int):
 
 def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str, checkpoint: str,
                                   as_of: _dt.datetime | str = DEFAULT_AS_OF, buckets: int = 16,
-                                  available_now: bool = True) -> StreamingQuery:
+                                  every: str | None = None) -> StreamingQuery:
     """Keep ``user_engagement`` current by upserting each batch's users by user_id.
 
     Streaming state holds every user's running minutes and views; each batch
@@ -156,7 +159,7 @@ def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table))
 
-    return _start(totals, checkpoint, "update", upsert, available_now)
+    return _start(totals, checkpoint, "update", upsert, every)
 
 
 def read_engagement_table(spark: SparkSession, table: str) -> DataFrame:
