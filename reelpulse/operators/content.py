@@ -122,6 +122,23 @@ def daily_genre_views(summary: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("watch_time")))
 
 
+def device_views(summary: DataFrame) -> DataFrame:
+    """Per device value as sent (non-null): views, distinct viewers, minutes and mean completion.
+
+    Folded per (device, viewer) first, so the dominant device classes reach
+    the final shuffle as one partial row per task.
+    """
+    per_viewer = (summary.filter(F.col("device").isNotNull()).groupBy("device", "user_id")
+                  .agg(F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("watch_time"),
+                       F.sum("watch_completion").alias("done"), F.count("watch_completion").alias("rated")))
+    totals = (per_viewer.groupBy("device")
+              .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("viewers"),
+                   F.sum("watch_time").alias("watch_time"), F.sum("done").alias("done"),
+                   F.sum("rated").alias("rated")))
+    return totals.select("device", "views", "viewers", "watch_time",
+                         F.when(F.col("rated") > 0, F.col("done") / F.col("rated")).alias("avg_completion"))
+
+
 GENRE_POPULARITY_CTE = r"""
 genre_popularity AS (
   SELECT genre, watch_count, 100.0 * watch_count / total AS pct FROM (
@@ -203,3 +220,8 @@ DAILY_GENRE_VIEWS_SQL = with_ctes(*SUMMARY_CTES, """
 SELECT CAST("timestamp" AS DATE) AS date, genre, count(*) AS views, sum(watch_time) AS watch_time
 FROM watch_summary WHERE "timestamp" IS NOT NULL AND genre IS NOT NULL GROUP BY 1, 2
 """)
+DEVICE_VIEWS_SQL = with_ctes(*SUMMARY_CTES, """
+SELECT device, count(*) AS views, count(DISTINCT user_id) AS viewers, sum(watch_time) AS watch_time,
+       avg(watch_completion) AS avg_completion
+FROM watch_summary WHERE device IS NOT NULL GROUP BY device
+""")

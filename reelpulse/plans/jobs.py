@@ -125,6 +125,10 @@ def movie_completion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.movie_completion_stats(ViewingData(spark, data_dir).summary)
 
 
+def device_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return content.device_views(ViewingData(spark, data_dir).summary)
+
+
 def daily_genre_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.daily_genre_views(ViewingData(spark, data_dir).summary)
 

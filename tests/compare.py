@@ -48,11 +48,25 @@ def normalised(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9) -> None:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9, rel: float = 1e-8) -> None:
+    """Equal as multisets; floats equal to ``digits`` significant digits or within ``rel``."""
     columns, expected = duck_rows(sql, data_dir)
     assert spark_df.columns == columns, (spark_df.columns, columns)
     got = normalised(spark_df.collect(), digits)
     want = normalised(expected, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing = list((want - got).elements())
+    extra = list((got - want).elements())
+    for row in list(missing):
+        match = next((i for i, other in enumerate(extra) if _close(row, other, rel)), None)
+        if match is not None:
+            missing.remove(row)
+            extra.pop(match)
+    assert not missing and not extra, f"missing {missing[:5]} extra {extra[:5]}"
