@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,10 +159,19 @@ def summary_rows(r: ReportInputs | ViewingData) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str, store: str | None = None,
                       as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Build the executive summary from ``data_dir``, store it as a table and return it read back."""
+    """Build the executive summary from ``data_dir``, store it as a table and return it read back.
+
+    The per-view rows feed several sections of the one write, so they are
+    kept (memory, then disk) for the duration of that write and released
+    after it; a lost executor recomputes its part from the inputs.
+    """
     data = ViewingData(spark, data_dir, as_of)
     path = table_path(spark, "executive_summary", store)
-    write_table(summary_rows(data), path, "executive_summary")
+    kept = data.views.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(summary_rows(data), path, "executive_summary")
+    finally:
+        kept.unpersist()
     return read_table(spark, path)
 
 
