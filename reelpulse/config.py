@@ -32,6 +32,7 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Full English weekday names, Monday first (weekday 0).
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# Largest catalogue, in rows, that joins may ship whole to every task.
-# The catalogue does not grow with views or users; above this it is shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest catalogue, in rows, that joins may ship whole to every task: at a
+# few hundred bytes per title that is well under 100 MB per executor. The
+# catalogue does not grow with views or users; above this it is shuffled.
+BROADCAST_MAX_ROWS = 250_000
