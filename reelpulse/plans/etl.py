@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,24 +108,29 @@ def daily_partition_append(spark: SparkSession, data_dir: str, dates: Iterable[_
                            store: str | None = None) -> DataFrame:
     """Store the per-view table partitioned by event date, replacing only the dates given.
 
-    ``dates`` None processes every date; ``None`` inside it names the
-    partition of views without a timestamp. Spark's dynamic partition
-    overwrite replaces exactly the partitions written, so any other date
-    already stored stays as it was. Returns the whole stored table.
+    ``dates`` None rebuilds the whole table. Otherwise each listed date (``None``
+    names the partition of views without a timestamp) has its partition
+    folder overwritten with that date's rows, possibly none, so a date whose
+    views have gone is emptied while every other stored date stays as it was.
+    Returns the whole stored table.
     """
     summary = ViewingData(spark, data_dir).summary.withColumn("date", calendar_date("timestamp"))
-    if dates is not None:
-        wanted = list(dates)
-        known = [d for d in wanted if d is not None]
-        keep = F.col("date").isin(known) if known else F.lit(False)
-        if any(d is None for d in wanted):
-            keep = keep | F.col("date").isNull()
-        summary = summary.filter(keep)
     path = table_path(spark, DATED_SUMMARY, store)
-    write_table(summary, path, DATED_SUMMARY, partition_by=["date"], dynamic_partitions=True)
+    if dates is None:
+        write_table(summary, path, DATED_SUMMARY, partition_by=["date"])
+    else:
+        for day in dict.fromkeys(dates):
+            keep = F.col("date").isNull() if day is None else F.col("date") == F.lit(day)
+            write_table(summary.filter(keep).drop("date"), posixpath.join(path, _partition_folder(day)),
+                        f"{DATED_SUMMARY} {day}")
     return read_dated_summary(spark, store)
 
 
+def _partition_folder(day: _dt.date | None) -> str:
+    """The folder of one date partition, in Spark's ``column=value`` layout."""
+    return "date=" + ("__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat())
+
+
 def read_dated_summary(spark: SparkSession, store: str | None = None) -> DataFrame:
     """The date-partitioned per-view table, with its date column."""
     schema = StructType(list(schemas.WATCH_SUMMARY.fields) + [StructField("date", DateType(), True)])

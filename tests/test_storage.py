@@ -52,18 +52,20 @@ def test_one_date_is_replaced_alone(spark, folders):
     _write_inputs(spark, data, LOGS)
     etl.daily_partition_append(spark, data, store=store)
     changed = [("U1", "M1", 99.0, "TV", T(2027, 1, 1, 10), T(2027, 1, 1, 10, 5)),
-               ("U2", "M2", 77.0, "TV", T(2027, 1, 2, 11), T(2027, 1, 2, 11, 5)),
-               ("U1", "M2", 31.0, "TV", None, T(2027, 1, 3, 0))]
+               ("U2", "M2", 77.0, "TV", T(2027, 1, 2, 11), T(2027, 1, 2, 11, 5))]
     _write_inputs(spark, data, changed)
     table = etl.daily_partition_append(spark, data, dates=[dt.date(2027, 1, 1)], store=store)
     got = {(r["date"], r["watch_time"]) for r in table.collect()}
     assert got == {(dt.date(2027, 1, 1), 99.0), (dt.date(2027, 1, 2), 20.0), (None, 30.0)}
-    table = etl.daily_partition_append(spark, data, dates=[None], store=store)
+    table = etl.daily_partition_append(spark, data, dates=[None, None], store=store)
     assert {(r["date"], r["watch_time"]) for r in table.collect()} == {(dt.date(2027, 1, 1), 99.0),
-                                                                       (dt.date(2027, 1, 2), 20.0), (None, 31.0)}
-    table = etl.daily_partition_append(spark, data, store=store)
+                                                                       (dt.date(2027, 1, 2), 20.0)}
+    _write_inputs(spark, data, LOGS)
+    table = etl.daily_partition_append(spark, data, dates=[dt.date(2027, 1, 2), None], store=store)
+    table = etl.daily_partition_append(spark, data, dates=[dt.date(2027, 1, 1)], store=store)
+    assert sorted(r["watch_time"] for r in table.collect()) == [10.0, 20.0, 30.0]
     table = etl.daily_partition_append(spark, data, store=store)
-    assert sorted(r["watch_time"] for r in table.collect()) == [31.0, 77.0, 99.0]
+    assert sorted(r["watch_time"] for r in table.collect()) == [10.0, 20.0, 30.0]
 
 
 def test_late_and_repeated_reports(spark):
