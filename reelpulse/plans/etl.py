@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +40,9 @@ def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
     """Replace the five reporting tables under ``store``; return rows written per table."""
     try:
         data = ViewingData(spark, data_dir, as_of)
-        for name, df in (("watch_logs", data.inputs.watch_logs), ("movies", data.inputs.movies),
-                         ("users", data.inputs.users)):
-            log.info("read %s: %d rows", name, df.count())
+        inputs = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
+        for name, rows in _concurrently({name: df.count for name, df in inputs.items()}).items():
+            log.info("read %s: %d rows", name, rows)
         written = {"watch_summary": write_table(data.summary, table_path(spark, "watch_summary", store),
                                                 "watch_summary")}
         summary = read_table(spark, table_path(spark, "watch_summary", store), schemas.WATCH_SUMMARY)
@@ -51,14 +53,26 @@ def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
             "daily_active_users": marts.daily_active_users(views),
             "weekly_active_users": marts.weekly_active_users(views),
         }
-        for name, df in derived.items():
-            written[name] = write_table(df, table_path(spark, name, store), name)
+        written.update(_concurrently({name: partial(write_table, df, table_path(spark, name, store), name)
+                                      for name, df in derived.items()}))
         return written
     except Exception:
         log.exception("reporting tables refresh failed")
         raise
 
 
+def _concurrently(actions: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs; return their results by name.
+
+    Each action runs in its own thread, so its job is scheduled alongside the
+    others and small stages do not leave the cluster idle. The first failure
+    is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def stored_marts(spark: SparkSession, store: str | None = None) -> dict[str, DataFrame]:
     """The five stored reporting tables, read with their declared schemas."""
     return {name: read_table(spark, table_path(spark, name, store), schema) for name, schema in schemas.MARTS.items()}
@@ -88,11 +102,12 @@ def export_marts_csv(spark: SparkSession, data_dir: str, store: str | None = Non
     read-back rows equal the stored rows as a multiset.
     """
     build_marts(spark, data_dir, store, as_of)
+    tables = stored_marts(spark, store)
+    paths = {name: table_path(spark, f"csv/{name}", store) for name in tables}
+    _concurrently({name: partial(write_csv, df, paths[name]) for name, df in tables.items()})
     out = None
-    for name, stored in stored_marts(spark, store).items():
-        csv_path = table_path(spark, f"csv/{name}", store)
-        write_csv(stored, csv_path)
-        back = read_csv_table(spark, csv_path, schemas.MARTS[name])
+    for name, stored in tables.items():
+        back = read_csv_table(spark, paths[name], schemas.MARTS[name])
         differ = stored.exceptAll(back).unionByName(back.exceptAll(stored))
         part = back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
