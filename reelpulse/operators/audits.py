@@ -114,14 +114,13 @@ def late_arrival_audit(watch_logs: DataFrame, lateness: _dt.timedelta = _dt.time
 def duplicate_view_audit(watch_logs: DataFrame) -> DataFrame:
     """Per event date (null for untimed rows): rows, exact repeats, and repeats differing only in arrival.
 
-    One shuffle on the five content columns serves both distinct counts:
-    rows are counted per full row, then per content within the same tasks.
+    Rows are counted per full row, then per content (all columns but
+    received_at), then per date. Every level folds its rows inside each task
+    before shuffling, so a row repeated millions of times, or re-sent with
+    millions of arrival times, reaches each shuffle as one row per task.
     """
     content = ["user_id", "movie_id", "watch_time", "device", "timestamp"]
-    # -0.0 equals 0.0 but hashes apart; fold it before partitioning on the value.
-    wt = F.col("watch_time")
-    logs = watch_logs.withColumn("watch_time", F.when(wt == 0, F.lit(0.0)).otherwise(wt))
-    per_row = logs.repartition(*content).groupBy(*content, "received_at").agg(F.count(F.lit(1)).alias("n"))
+    per_row = watch_logs.groupBy(*content, "received_at").agg(F.count(F.lit(1)).alias("n"))
     per_content = per_row.groupBy(*content).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return (per_content.groupBy(calendar_date("timestamp").alias("date"))
             .agg(F.sum("rows").cast("long").alias("rows"),

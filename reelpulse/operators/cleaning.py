@@ -62,11 +62,11 @@ def clean_users(users: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     """One row per user; missing country and age group become ``Unknown``.
 
     Rows sharing a user_id are copies of one export, so distinct rows are one
-    row per user. The rows are hash-partitioned on user_id and deduplicated
-    within those partitions, which leaves the result partitioned the way
-    every later join on user_id needs it.
+    row per user. The distinct is a hash aggregation that folds copies inside
+    each task before the shuffle, so even a profile re-sent millions of times
+    reaches the shuffle as one row per task.
     """
-    return (users.repartition("user_id").distinct()
+    return (users.distinct()
             .select("user_id", "name", "signup_date",
                     F.coalesce(F.col("country"), F.lit(unknown)).alias("country"),
                     F.coalesce(F.col("age_group"), F.lit(unknown)).alias("age_group")))
