@@ -50,3 +50,15 @@ def test_no_python_in_plan(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE + ["genre_trends", "clean_movies", "top_genres_with_others",
+                                                   "genre_completion_by_country", "engagement_distribution"])
+def test_same_results_without_ansi_mode(spark, odd, name):
+    want = normalised(getattr(jobs, name)(spark, odd).collect())
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert normalised(getattr(jobs, name)(spark, odd).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
