@@ -37,23 +37,26 @@ def activity_averages(dau: DataFrame, wau: DataFrame, stickiness: DataFrame) ->
         stickiness.select(F.avg("stickiness")).scalar().alias("stickiness"))
 
 
-def hourly_views(summary: DataFrame) -> DataFrame:
-    """Views per hour of day of the zoneless event time; idle hours have no row."""
-    return (timed_views(summary).groupBy(F.hour("timestamp").cast("int").alias("hour"))
+def hourly_views(views: DataFrame) -> DataFrame:
+    """Views per hour of day of the zoneless event time; idle hours have no row.
+
+    ``views`` is the per-view table or the cleaned log: both have one row per view.
+    """
+    return (timed_views(views).groupBy(F.hour("timestamp").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("views")))
 
 
-def _weekday_counts(summary: DataFrame) -> DataFrame:
+def _weekday_counts(views: DataFrame) -> DataFrame:
     """One row with a view count for each weekday, Monday first, in a single pass."""
     day = F.weekday(calendar_date("timestamp"))
-    return timed_views(summary).agg(*[F.count_if(day == i).alias(f"d{i}") for i in range(7)])
+    return timed_views(views).agg(*[F.count_if(day == i).alias(f"d{i}") for i in range(7)])
 
 
-def weekday_views(summary: DataFrame) -> DataFrame:
+def weekday_views(views: DataFrame) -> DataFrame:
     """Always seven rows: weekday 0 (Monday) to 6, its full name, and its views (0 when none)."""
     rows = F.array(*[F.struct(F.lit(i).alias("weekday"), F.lit(name).alias("day_name"), F.col(f"d{i}").alias("views"))
                      for i, name in enumerate(WEEKDAY_NAMES)])
-    return _weekday_counts(summary).select(F.inline(rows))
+    return _weekday_counts(views).select(F.inline(rows))
 
 
 def peak_hour(hourly: DataFrame) -> DataFrame:
@@ -66,11 +69,11 @@ def peak_weekday(weekdays: DataFrame) -> DataFrame:
     return weekdays.orderBy(F.desc("views"), F.asc("weekday")).limit(1)
 
 
-def activity_stats(averages: DataFrame, hourly: DataFrame, summary: DataFrame) -> DataFrame:
+def activity_stats(averages: DataFrame, hourly: DataFrame, views: DataFrame) -> DataFrame:
     """Activity report section as one row, with the weekday pattern as a name-to-views map."""
     peak = peak_hour(hourly).select("hour").scalar()
     pattern = F.create_map(*[c for i, name in enumerate(WEEKDAY_NAMES) for c in (F.lit(name), F.col(f"d{i}"))])
-    weekdays = _weekday_counts(summary).select(pattern.alias("daily_pattern")).scalar()
+    weekdays = _weekday_counts(views).select(pattern.alias("daily_pattern")).scalar()
     return averages.select("avg_dau", "avg_wau", "stickiness", peak.cast("int").alias("peak_hour"),
                            weekdays.alias("daily_pattern"))
 

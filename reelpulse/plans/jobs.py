@@ -151,7 +151,7 @@ def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.weekday_views(ViewingData(spark, data_dir).summary)
+    return activity.weekday_views(ViewingData(spark, data_dir).views)
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +159,12 @@ def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.peak_weekday(activity.weekday_views(ViewingData(spark, data_dir).summary))
+    return activity.peak_weekday(activity.weekday_views(ViewingData(spark, data_dir).views))
 
 
 def activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ViewingData(spark, data_dir)
-    return activity.activity_stats(data.averages, data.hourly, data.summary)
+    return activity.activity_stats(data.averages, data.hourly, data.views)
 
 
 def rolling_seven_day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

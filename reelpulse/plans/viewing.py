@@ -95,7 +95,9 @@ class ViewingData:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return activity.hourly_views(self.summary)
+        # Movie ids are unique, so the per-view table has exactly the cleaned
+        # views' rows; counts by time need no catalogue join.
+        return activity.hourly_views(self.views)
 
     def marts(self) -> dict[str, DataFrame]:
         """The five reporting tables by name."""
