@@ -157,3 +157,11 @@ SELECT u.country, CAST(v."timestamp" AS DATE) AS date, count(DISTINCT v.user_id)
 FROM clean_views v JOIN clean_users u ON v.user_id = u.user_id
 WHERE v."timestamp" IS NOT NULL GROUP BY 1, 2
 """)
+
+ACTIVITY_STATS_SQL = with_ctes(*_ACTIVITY_CTES, *SUMMARY_CTES, HOURLY_VIEWS_CTE, WEEKDAY_VIEWS_CTE, """
+SELECT a.avg_dau, a.avg_wau, a.stickiness,
+       (SELECT hour FROM hourly_views ORDER BY views DESC, hour ASC LIMIT 1) AS peak_hour,
+       (SELECT map_from_entries(list({'k': day_name, 'v': views} ORDER BY weekday)) FROM weekday_views)
+         AS daily_pattern
+FROM activity_averages a
+""")
