@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(_queries())))
+        for name, fn in sorted(_queries().items()):
+            print(f"{name:34} {(fn.__doc__ or '').strip()}")
         return 0
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session(master=args.master)

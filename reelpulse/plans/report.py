@@ -30,12 +30,12 @@ REPORT_SECTIONS = ("engagement_stats", "content_stats", "activity_stats", "genre
 class ReportInputs:
     """The metric frames the report needs, built over the reporting tables."""
 
-    def __init__(self, marts: dict[str, DataFrame]):
-        self.engagement = marts["user_engagement"]
-        self.summary = marts["watch_summary"]
-        self.trends = marts["genre_trends"]
-        self.dau = marts["daily_active_users"]
-        self.wau = marts["weekly_active_users"]
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.engagement = tables["user_engagement"]
+        self.summary = tables["watch_summary"]
+        self.trends = tables["genre_trends"]
+        self.dau = tables["daily_active_users"]
+        self.wau = tables["weekly_active_users"]
         self.popularity = content.genre_popularity(self.summary)
         self.completion = content.genre_completion(self.summary)
         self.minutes = content.movie_watch_time(self.summary)
