@@ -39,6 +39,7 @@ from ..functions import calendar_date, iso_week, iso_year
 from ..operators import marts
 from ..operators.cleaning import clean_watch_logs
 from ..operators.joins import fits_broadcast
+from ..session import checkpoint_root
 from ..sources.store import read_table
 
 
@@ -141,6 +142,7 @@ def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str
     totals = marts.per_user_totals(clean_watch_logs(views))
     profile = users.select("user_id", "name", "country", "age_group", "signup_date")
     spark = views.sparkSession
+    checkpoint_root(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = (batch.join(profile, "user_id", "left").select(*marts.engagement_columns(as_of))
