@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import calendar_date, short_title
+from ..functions import calendar_date, iso_week, iso_year, short_title
 from .marts import SUMMARY_CTES, TRENDS_CTES
 from .sqltext import with_ctes
 
@@ -139,6 +139,13 @@ def device_views(summary: DataFrame) -> DataFrame:
                          F.when(F.col("rated") > 0, F.col("done") / F.col("rated")).alias("avg_completion"))
 
 
+def weekly_genre_views(summary: DataFrame) -> DataFrame:
+    """Views and minutes per (ISO week-numbering year, ISO week, genre)."""
+    return (summary.filter(F.col("timestamp").isNotNull() & F.col("genre").isNotNull())
+            .groupBy(iso_year("timestamp").alias("year"), iso_week("timestamp").alias("week"), "genre")
+            .agg(F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("watch_time")))
+
+
 GENRE_POPULARITY_CTE = r"""
 genre_popularity AS (
   SELECT genre, watch_count, 100.0 * watch_count / total AS pct FROM (
@@ -225,3 +232,8 @@ SELECT device, count(*) AS views, count(DISTINCT user_id) AS viewers, sum(watch_
        avg(watch_completion) AS avg_completion
 FROM watch_summary WHERE device IS NOT NULL GROUP BY device
 """)
+WEEKLY_GENRE_VIEWS_SQL = with_ctes(*SUMMARY_CTES, """
+SELECT CAST(isoyear("timestamp") AS INTEGER) AS year, CAST(week("timestamp") AS INTEGER) AS week, genre,
+       count(*) AS views, sum(watch_time) AS watch_time
+FROM watch_summary WHERE "timestamp" IS NOT NULL AND genre IS NOT NULL GROUP BY 1, 2, 3
+""")

@@ -157,6 +157,11 @@ def device_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.device_views(ViewingData(spark, data_dir).summary)
 
 
+def weekly_genre_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and minutes per ISO week and genre."""
+    return content.weekly_genre_views(ViewingData(spark, data_dir).summary)
+
+
 def daily_genre_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and minutes per calendar day and genre."""
     return content.daily_genre_views(ViewingData(spark, data_dir).summary)
