@@ -73,7 +73,8 @@ def engagement_columns(as_of: _dt.datetime | str) -> list:
     days = days_since_signup("signup_date", as_of)
     avg = avg_daily_watch("watch_time", days)
     return ["user_id", "watch_time", "watch_count", "name", "country", "age_group", "signup_date",
-            days.alias("days_since_signup"), avg.alias("avg_daily_watch"), engagement_level(avg).alias("engagement_level")]
+            days.alias("days_since_signup"), avg.alias("avg_daily_watch"),
+            engagement_level(avg).alias("engagement_level")]
 
 
 def genre_trends(summary: DataFrame, users: DataFrame) -> DataFrame:

@@ -138,12 +138,14 @@ def summary_rows(r: ReportInputs | ViewingData) -> DataFrame:
     levels = dist.select("engagement_level", "users").withColumn(
         "share", F.col("users") / F.sum("users").over(Window.partitionBy()))
     by_users = Window.orderBy(F.desc("users"), F.asc("engagement_level"))
-    eng = levels.select(F.lit("engagement").alias("section"), F.row_number().over(by_users).cast("int").alias("position"),
+    eng = levels.select(F.lit("engagement").alias("section"),
+                        F.row_number().over(by_users).cast("int").alias("position"),
                         F.col("engagement_level").alias("label"), F.col("users").cast("string").alias("value"),
                         percent_text("share").alias("detail"))
     top3 = content.genre_scorecard(r.popularity, r.completion, 3)
-    con = top3.select(F.lit("content").alias("section"), F.col("rank").alias("position"), F.col("genre").alias("label"),
-                      F.col("watch_count").cast("string").alias("value"), percent_text("watch_completion").alias("detail"))
+    con = top3.select(F.lit("content").alias("section"), F.col("rank").alias("position"),
+                      F.col("genre").alias("label"), F.col("watch_count").cast("string").alias("value"),
+                      percent_text("watch_completion").alias("detail"))
     peak = activity.peak_hour(r.hourly).select("hour").scalar()
     values = [_fixed(F.col("avg_dau"), 1), _fixed(F.col("avg_wau"), 1), _fixed(F.col("stickiness"), 2),
               F.when(peak.isNotNull(), F.format_string("%d:00", peak))]

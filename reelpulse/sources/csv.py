@@ -48,8 +48,8 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,
     ``null_tokens`` becomes null in every column. ``multi_line`` allows quoted
     fields that span lines.
     """
-    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").option("multiLine", str(multi_line).lower())
-           .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+           .option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST").csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}; found {raw.columns}")
