@@ -31,7 +31,13 @@ def write_table(df: DataFrame, path: str, name: str | None = None, partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    context = df.sparkSession.sparkContext
+    # Named jobs make the write easy to find in the event log; the name is per thread.
+    context.setJobDescription(f"reelpulse: write {name or path}")
+    try:
+        writer.parquet(path)
+    finally:
+        context.setJobDescription(None)
     rows = int(observation.get["rows"])
     log.info("wrote %s: %d rows to %s", name or path, rows, path)
     return rows
