@@ -46,7 +46,7 @@ def hourly_views(views: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views")))
 
 
-def _weekday_counts(views: DataFrame) -> DataFrame:
+def weekday_counts(views: DataFrame) -> DataFrame:
     """One row with a view count for each weekday, Monday first, in a single pass."""
     day = F.weekday(calendar_date("timestamp"))
     return timed_views(views).agg(*[F.count_if(day == i).alias(f"d{i}") for i in range(7)])
@@ -56,7 +56,7 @@ def weekday_views(views: DataFrame) -> DataFrame:
     """Always seven rows: weekday 0 (Monday) to 6, its full name, and its views (0 when none)."""
     rows = F.array(*[F.struct(F.lit(i).alias("weekday"), F.lit(name).alias("day_name"), F.col(f"d{i}").alias("views"))
                      for i, name in enumerate(WEEKDAY_NAMES)])
-    return _weekday_counts(views).select(F.inline(rows))
+    return weekday_counts(views).select(F.inline(rows))
 
 
 def peak_hour(hourly: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def activity_stats(averages: DataFrame, hourly: DataFrame, views: DataFrame) ->
     """Activity report section as one row, with the weekday pattern as a name-to-views map."""
     peak = peak_hour(hourly).select("hour").scalar()
     pattern = F.create_map(*[c for i, name in enumerate(WEEKDAY_NAMES) for c in (F.lit(name), F.col(f"d{i}"))])
-    weekdays = _weekday_counts(views).select(pattern.alias("daily_pattern")).scalar()
+    weekdays = weekday_counts(views).select(pattern.alias("daily_pattern")).scalar()
     return averages.select("avg_dau", "avg_wau", "stickiness", peak.cast("int").alias("peak_hour"),
                            weekdays.alias("daily_pattern"))
 

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..config import DEFAULT_AS_OF
 from ..functions import percent_text
 from ..operators import activity, content, engagement, marts, regional
@@ -42,8 +43,14 @@ class ReportInputs:
         self.stickiness = activity.weekly_stickiness(activity.avg_dau_per_week(self.dau), self.wau)
         self.averages = activity.activity_averages(self.dau, self.wau, self.stickiness)
         self.hourly = activity.hourly_views(self.summary)
+        self.weekdays = activity.weekday_counts(self.summary)
         self.top_genre = regional.top_genre_by_country(self.trends)
 
+    def shared(self) -> list[DataFrame]:
+        """The frames both the JSON document and the long-form rows are built from."""
+        return [self.engagement, self.popularity, self.completion, self.minutes, self.stickiness, self.hourly,
+                self.weekdays, self.top_genre]
+
 
 def _long(section: str, df: DataFrame, metric: Column, key: Column, num: Column | None, text: Column | None):
     return df.select(F.lit(section).alias("section"), metric.alias("metric"), key.cast("string").alias("key"),
@@ -111,10 +118,22 @@ def write_report(document: DataFrame, path: str) -> None:
 
 
 def run_analysis(spark: SparkSession, store: str | None = None) -> DataFrame:
-    """Read the stored reporting tables, write the JSON report, return the long-form rows."""
+    """Read the stored reporting tables, write the JSON report and its long-form rows; return the rows.
+
+    The per-genre, per-movie, per-hour and per-country aggregates feed both
+    outputs, so they are kept (memory, then disk) while the two are written
+    and released afterwards; the rows are returned read back from storage.
+    """
     inputs = ReportInputs(stored_marts(spark, store))
-    write_report(report_document(inputs), table_path(spark, "analysis_report", store))
-    return report_rows(inputs)
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in inputs.shared()]
+    rows_path = table_path(spark, "analysis_report_rows", store)
+    try:
+        write_report(report_document(inputs), table_path(spark, "analysis_report", store))
+        write_table(report_rows(inputs), rows_path, "analysis_report_rows")
+    finally:
+        for df in kept:
+            df.unpersist()
+    return read_table(spark, rows_path, schemas.REPORT_ROWS)
 
 
 def analysis_report(spark: SparkSession, data_dir: str, store: str | None = None,
