@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -47,14 +48,20 @@ def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
                                                 "watch_summary")}
         summary = read_table(spark, table_path(spark, "watch_summary", store), schemas.WATCH_SUMMARY)
         views = summary.select("user_id", "movie_id", "watch_time", "device", "timestamp")
-        derived = {
-            "user_engagement": marts.user_engagement(views, data.users, as_of),
-            "genre_trends": marts.genre_trends(summary, data.users),
-            "daily_active_users": marts.daily_active_users(views),
-            "weekly_active_users": marts.weekly_active_users(views),
-        }
-        written.update(_concurrently({name: partial(write_table, df, table_path(spark, name, store), name)
-                                      for name, df in derived.items()}))
+        # Two tables join the deduplicated profiles: build them once, before the concurrent writes.
+        users = data.users.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            users.count()
+            derived = {
+                "user_engagement": marts.user_engagement(views, users, as_of),
+                "genre_trends": marts.genre_trends(summary, users),
+                "daily_active_users": marts.daily_active_users(views),
+                "weekly_active_users": marts.weekly_active_users(views),
+            }
+            written.update(_concurrently({name: partial(write_table, df, table_path(spark, name, store), name)
+                                          for name, df in derived.items()}))
+        finally:
+            users.unpersist()
         return written
     except Exception:
         log.exception("reporting tables refresh failed")
