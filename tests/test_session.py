@@ -14,27 +14,27 @@ ZONE_SENSITIVE = ["user_engagement", "late_arrival_audit", "hourly_views", "week
 
 
 @pytest.fixture(scope="module")
-def reference_results(spark, odd):
+def utc_results(spark, odd):
     return {name: normalised(getattr(jobs, name)(spark, odd).collect()) for name in ZONE_SENSITIVE}
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Australia/Lord_Howe", "Asia/Kathmandu"])
-def test_same_results_in_other_session_zones(spark, odd, reference_results, zone):
+def test_same_results_in_other_session_zones(spark, odd, utc_results, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         for name in ZONE_SENSITIVE:
-            assert normalised(getattr(jobs, name)(spark, odd).collect()) == reference_results[name], name
+            assert normalised(getattr(jobs, name)(spark, odd).collect()) == utc_results[name], name
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_same_results_with_other_partition_counts(spark, odd, reference_results):
+def test_same_results_with_other_partition_counts(spark, odd, utc_results):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         for name in ZONE_SENSITIVE:
-            assert normalised(getattr(jobs, name)(spark, odd).collect()) == reference_results[name], name
+            assert normalised(getattr(jobs, name)(spark, odd).collect()) == utc_results[name], name
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
