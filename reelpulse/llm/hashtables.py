@@ -47,14 +47,15 @@ def split_sorted(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     return list(zip(buckets[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(hashes)], strict=True))
 
 
-def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
+def filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
+    """File system of a path or URI, and the path within it."""
     return pafs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
         else (pafs.LocalFileSystem(), os.path.abspath(folder))
 
 
 def write_bucket(folder: str, name: str, bucket: int, columns: dict[str, np.ndarray]) -> None:
     """Write one bucket; a repeated task replaces the files with equal ones in one step each."""
-    system, root = _filesystem(folder)
+    system, root = filesystem(folder)
     system.create_dir(root, recursive=True)
     for column, values in columns.items():
         final = f"{root}/{name}-{column}-{bucket}"
@@ -67,7 +68,7 @@ def write_bucket(folder: str, name: str, bucket: int, columns: dict[str, np.ndar
 @functools.lru_cache(maxsize=1024)
 def open_array(folder: str, name: str, column: str, bucket: int, kind: str) -> np.ndarray:
     """Map one written column into memory."""
-    system, root = _filesystem(folder)
+    system, root = filesystem(folder)
     path = f"{root}/{name}-{column}-{bucket}"
     if isinstance(system, pafs.LocalFileSystem):
         return np.memmap(path, dtype=kind, mode="r")
