@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -28,7 +29,7 @@ from ..operators.cleaning import CLEAN_USERS_CTE
 from ..operators.sqltext import with_ctes
 from ..session import table_path
 from ..sources.csv import read_csv_table, write_csv
-from ..sources.store import read_table, write_table
+from ..sources.store import read_table, read_version, write_folder, write_table
 from .viewing import ViewingData
 
 log = logging.getLogger("reelpulse")
@@ -37,8 +38,8 @@ MART_NAMES = tuple(schemas.MARTS)
 
 
 def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
-                as_of: _dt.datetime | str = DEFAULT_AS_OF) -> dict[str, int]:
-    """Replace the five reporting tables under ``store``; return rows written per table."""
+                as_of: _dt.datetime | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Store new versions of the five reporting tables under ``store``; return them as stored."""
     try:
         data = ViewingData(spark, data_dir, as_of)
         inputs = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
@@ -46,7 +47,7 @@ def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
             log.info("read %s: %d rows", name, rows)
         written = {"watch_summary": write_table(data.summary, table_path(spark, "watch_summary", store),
                                                 "watch_summary")}
-        summary = read_table(spark, table_path(spark, "watch_summary", store), schemas.WATCH_SUMMARY)
+        summary = read_version(spark, written["watch_summary"], schemas.WATCH_SUMMARY)
         views = summary.select("user_id", "movie_id", "watch_time", "device", "timestamp")
         # Two tables join the deduplicated profiles: build them once, before the concurrent writes.
         users = data.users.persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,7 +63,7 @@ def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
                                           for name, df in derived.items()}))
         finally:
             users.unpersist()
-        return written
+        return {name: read_version(spark, written[name], schema) for name, schema in schemas.MARTS.items()}
     except Exception:
         log.exception("reporting tables refresh failed")
         raise
@@ -85,10 +86,10 @@ def stored_marts(spark: SparkSession, store: str | None = None) -> dict[str, Dat
     return {name: read_table(spark, table_path(spark, name, store), schema) for name, schema in schemas.MARTS.items()}
 
 
-def mart_row_counts(spark: SparkSession, store: str | None = None) -> DataFrame:
-    """(table_name, row_count) of each stored reporting table, read back."""
+def mart_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) of each table."""
     out = None
-    for name, df in stored_marts(spark, store).items():
+    for name, df in tables.items():
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
@@ -97,8 +98,7 @@ def mart_row_counts(spark: SparkSession, store: str | None = None) -> DataFrame:
 def etl_marts_refresh(spark: SparkSession, data_dir: str, store: str | None = None,
                       as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Run the batch job and return the row count of each stored table, read back."""
-    build_marts(spark, data_dir, store, as_of)
-    return mart_row_counts(spark, store)
+    return mart_row_counts(build_marts(spark, data_dir, store, as_of))
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -108,14 +108,15 @@ def export_marts_csv(spark: SparkSession, data_dir: str, store: str | None = Non
     Returns (table_name, row_count, same): rows read back, and whether the
     read-back rows equal the stored rows as a multiset.
     """
-    build_marts(spark, data_dir, store, as_of)
-    tables = stored_marts(spark, store)
-    paths = {name: table_path(spark, f"csv/{name}", store) for name in tables}
+    tables = build_marts(spark, data_dir, store, as_of)
+    run = uuid.uuid4().hex
+    paths = {name: table_path(spark, f"csv/{run}/{name}", store) for name in tables}
     _concurrently({name: partial(write_csv, df, paths[name]) for name, df in tables.items()})
     out = None
     for name, stored in tables.items():
         back = read_csv_table(spark, paths[name], schemas.MARTS[name])
-        differ = stored.exceptAll(back).unionByName(back.exceptAll(stored))
+        sides = stored.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1)))
+        differ = sides.groupBy(*stored.columns).agg(F.sum("_side").alias("_more")).filter("_more <> 0")
         part = back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
             differ.select((F.count(F.lit(1)) == 0).alias("same")).scalar().alias("same"))
@@ -139,12 +140,12 @@ def daily_partition_append(spark: SparkSession, data_dir: str, dates: Iterable[_
     summary = ViewingData(spark, data_dir).summary.withColumn("date", calendar_date("timestamp"))
     path = table_path(spark, DATED_SUMMARY, store)
     if dates is None:
-        write_table(summary, path, DATED_SUMMARY, partition_by=["date"])
+        write_folder(summary.repartition("date", F.pmod(F.xxhash64("user_id"), F.lit(8))), path, DATED_SUMMARY, partition_by=["date"])
     else:
         for day in dict.fromkeys(dates):
             keep = F.col("date").isNull() if day is None else F.col("date") == F.lit(day)
-            write_table(summary.filter(keep).drop("date"), posixpath.join(path, _partition_folder(day)),
-                        f"{DATED_SUMMARY} {day}")
+            write_folder(summary.filter(keep).drop("date"), posixpath.join(path, _partition_folder(day)),
+                         f"{DATED_SUMMARY} {day}")
     return read_dated_summary(spark, store)
 
 

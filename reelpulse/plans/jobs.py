@@ -1,7 +1,7 @@
 """One function per query: ``job(spark, data_dir) -> DataFrame``.
 
-Each reads the raw inputs under ``data_dir`` and returns the lazy result;
-nothing is collected. Parameters keep their documented defaults.
+Each reads the raw inputs under ``data_dir``. The five reporting tables are
+stored and returned as stored; other results are lazy. Nothing is collected. Parameters keep their documented defaults.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import activity, affinity, approx, audits, cleaning, content, engagement, regional
+from ..sources.store import store_table
 from . import etl, report
 from .viewing import ViewingData
 
@@ -35,12 +36,12 @@ def genre_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-view reporting table: each cleaned view with title, genre, running time and completion share."""
-    return ViewingData(spark, data_dir).summary
+    return store_table(spark, ViewingData(spark, data_dir).summary, "watch_summary")
 
 
 def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user reporting table: minutes, views, tenure, average daily minutes and tier, for viewers."""
-    return ViewingData(spark, data_dir).engagement
+    return store_table(spark, ViewingData(spark, data_dir).engagement, "user_engagement")
 
 
 def user_engagement_with_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +51,17 @@ def user_engagement_with_inactive(spark: SparkSession, data_dir: str) -> DataFra
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per (country, genre) and each genre's share of its country's views."""
-    return ViewingData(spark, data_dir).trends
+    return store_table(spark, ViewingData(spark, data_dir).trends, "genre_trends")
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers per calendar day of the event time."""
-    return ViewingData(spark, data_dir).dau
+    return store_table(spark, ViewingData(spark, data_dir).dau, "daily_active_users")
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers per ISO week of the event time."""
-    return ViewingData(spark, data_dir).wau
+    return store_table(spark, ViewingData(spark, data_dir).wau, "weekly_active_users")
 
 
 # Engagement
@@ -277,10 +278,10 @@ def age_group_genre_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Audits
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the three inputs and of the five reporting tables."""
+    """Run the batch job, then count the rows of its three inputs and of the five tables as stored."""
     data = ViewingData(spark, data_dir)
     raw = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
-    return audits.row_count_audit(raw, data.marts())
+    return audits.row_count_audit(raw, etl.build_marts(spark, data_dir))
 
 
 def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,8 @@ from ..functions import percent_text
 from ..operators import activity, content, engagement, marts, regional
 from ..operators.sqltext import with_ctes
 from ..session import table_path
-from ..sources.store import read_table, write_table
+from ..sources.store import new_version, read_version, store_table, write_table
 from .etl import build_marts, stored_marts
-from .viewing import ViewingData
 
 REPORT_SECTIONS = ("engagement_stats", "content_stats", "activity_stats", "genre_country_stats")
 
@@ -48,7 +47,7 @@ class ReportInputs:
 
     def shared(self) -> list[DataFrame]:
         """The frames both the JSON document and the long-form rows are built from."""
-        return [self.engagement, self.popularity, self.completion, self.minutes, self.stickiness, self.hourly,
+        return [self.popularity, self.completion, self.minutes, self.stickiness, self.hourly,
                 self.weekdays, self.top_genre]
 
 
@@ -113,34 +112,32 @@ def report_document(r: ReportInputs) -> DataFrame:
 
 
 def write_report(document: DataFrame, path: str) -> None:
-    """Replace the JSON report at ``path`` (one document, nulls kept)."""
+    """Write the JSON report to ``path`` (one document, nulls kept)."""
     document.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def run_analysis(spark: SparkSession, store: str | None = None) -> DataFrame:
-    """Read the stored reporting tables, write the JSON report and its long-form rows; return the rows.
+def run_analysis(spark: SparkSession, store: str | None = None, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the JSON report and its long-form rows from the stored reporting tables; return the rows.
 
+    ``tables`` names the versions to read; by default the newest ones are.
     The per-genre, per-movie, per-hour and per-country aggregates feed both
-    outputs, so they are kept (memory, then disk) while the two are written
-    and released afterwards; the rows are returned read back from storage.
+    outputs, so they are kept (memory, then disk) while the two are written.
     """
-    inputs = ReportInputs(stored_marts(spark, store))
+    inputs = ReportInputs(tables or stored_marts(spark, store))
     kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in inputs.shared()]
-    rows_path = table_path(spark, "analysis_report_rows", store)
     try:
-        write_report(report_document(inputs), table_path(spark, "analysis_report", store))
-        write_table(report_rows(inputs), rows_path, "analysis_report_rows")
+        write_report(report_document(inputs), new_version(table_path(spark, "analysis_report", store)))
+        rows = write_table(report_rows(inputs), table_path(spark, "analysis_report_rows", store), "analysis_report_rows")
     finally:
         for df in kept:
             df.unpersist()
-    return read_table(spark, rows_path, schemas.REPORT_ROWS)
+    return read_version(spark, rows, schemas.REPORT_ROWS)
 
 
 def analysis_report(spark: SparkSession, data_dir: str, store: str | None = None,
                     as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the reporting tables from ``data_dir``, then run the analysis over them."""
-    build_marts(spark, data_dir, store, as_of)
-    return run_analysis(spark, store)
+    return run_analysis(spark, store, build_marts(spark, data_dir, store, as_of))
 
 
 ACTIVITY_LABELS = ("Average Daily Active Users", "Average Weekly Active Users", "Platform Stickiness (DAU/WAU)",
@@ -151,7 +148,7 @@ def _fixed(x: Column, decimals: int) -> Column:
     return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", x))
 
 
-def summary_rows(r: ReportInputs | ViewingData) -> DataFrame:
+def summary_rows(r: ReportInputs) -> DataFrame:
     """Executive summary rows: (section, position, label, value, detail), all values as text."""
     dist = engagement.engagement_distribution(r.engagement)
     levels = dist.select("engagement_level", "users").withColumn(
@@ -180,20 +177,8 @@ def summary_rows(r: ReportInputs | ViewingData) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str, store: str | None = None,
                       as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Build the executive summary from ``data_dir``, store it as a table and return it read back.
-
-    The per-view rows feed several sections of the one write, so they are
-    kept (memory, then disk) for the duration of that write and released
-    after it; a lost executor recomputes its part from the inputs.
-    """
-    data = ViewingData(spark, data_dir, as_of)
-    path = table_path(spark, "executive_summary", store)
-    kept = data.views.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(summary_rows(data), path, "executive_summary")
-    finally:
-        kept.unpersist()
-    return read_table(spark, path)
+    """Refresh the reporting tables, store the executive summary of them and return it."""
+    return store_table(spark, summary_rows(ReportInputs(build_marts(spark, data_dir, store, as_of))), "executive_summary", store)
 
 
 _ACTIVITY_SECTION_CTES = (activity.AVG_DAU_PER_WEEK_CTE, activity.WEEKLY_STICKINESS_CTE, activity.ACTIVITY_AVERAGES_CTE,

@@ -98,8 +98,3 @@ class ViewingData:
         # Movie ids are unique, so the per-view table has exactly the cleaned
         # views' rows; counts by time need no catalogue join.
         return activity.hourly_views(self.views)
-
-    def marts(self) -> dict[str, DataFrame]:
-        """The five reporting tables by name."""
-        return {"watch_summary": self.summary, "user_engagement": self.engagement, "genre_trends": self.trends,
-                "daily_active_users": self.dau, "weekly_active_users": self.wau}

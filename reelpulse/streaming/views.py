@@ -26,12 +26,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..config import DEFAULT_AS_OF
@@ -40,7 +40,6 @@ from ..operators import marts
 from ..operators.cleaning import clean_watch_logs
 from ..operators.joins import fits_broadcast
 from ..session import checkpoint_root
-from ..sources.store import read_table
 
 
 def read_view_stream(spark: SparkSession, source: str, files_per_batch: int = 4) -> DataFrame:
@@ -119,54 +118,38 @@ def stream_genre_trends(views: DataFrame, movies: DataFrame, users: DataFrame, t
     return _start(counts, checkpoint, "complete", write, every)
 
 
-_BUCKETED_ENGAGEMENT = StructType(list(schemas.USER_ENGAGEMENT.fields) + [StructField("bucket", IntegerType(), True)])
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+_CHANGES = StructType([*schemas.USER_ENGAGEMENT.fields, StructField("batch", LongType(), True)])
 
 
 def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str, checkpoint: str,
-                                  as_of: _dt.datetime | str = DEFAULT_AS_OF, buckets: int = 16,
-                                  every: str | None = None) -> StreamingQuery:
-    """Keep ``user_engagement`` current by upserting each batch's users by user_id.
-
-    Streaming state holds every user's running minutes and views; each batch
-    emits the users it changed with their new totals. Their profile columns
-    and tier are derived, and the stored rows of the hash buckets they fall in
-    are merged with them: stored rows of other users in those buckets are
-    kept, the changed users' rows are replaced or inserted. The merged
-    buckets are checkpointed before they replace the stored ones, so the
-    rewrite never reads the files it replaces.
+                                  as_of: _dt.datetime | str = DEFAULT_AS_OF, every: str | None = None) -> StreamingQuery:
+    """Keep ``user_engagement`` current with each batch's users.
+
+    Streaming state holds every user's running minutes and views. A batch
+    writes the rows of the users it changed to a folder of its own, and readers
+    take each user's newest row. No folder is rewritten by another batch: one
+    that was stopped part-way is written again from its start after a restart.
+    The profiles are prepared once, when the stream starts.
     """
     totals = marts.per_user_totals(clean_watch_logs(views))
-    profile = users.select("user_id", "name", "country", "age_group", "signup_date")
     spark = views.sparkSession
-    checkpoint_root(spark)
+    prepared = posixpath.join(checkpoint_root(spark), f"profiles-{uuid.uuid4().hex}")
+    users.select("user_id", "name", "country", "age_group", "signup_date").write.parquet(prepared)
+    profile = spark.read.parquet(prepared)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = (batch.join(profile, "user_id", "left").select(*marts.engagement_columns(as_of))
-                   .withColumn("bucket", _bucket(buckets)))
-        try:
-            stored = read_table(spark, table, _BUCKETED_ENGAGEMENT)
-        except AnalysisException:
-            stored = None
-        merged = changed
-        if stored is not None:
-            touched = changed.select("bucket").distinct()
-            kept = (stored.join(touched, "bucket", "left_semi")
-                    .join(changed.select("user_id"), "user_id", "left_anti"))
-            merged = changed.unionByName(kept)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        changed = batch.join(profile, "user_id", "left").select(*marts.engagement_columns(as_of))
+        changed.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
 
     return _start(totals, checkpoint, "update", upsert, every)
 
 
 def read_engagement_table(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted per-user table without its bucket column."""
-    return read_table(spark, table).select(*marts.USER_ENGAGEMENT_COLUMNS)
+    """The per-user table: the newest row of every user."""
+    changes = spark.read.schema(_CHANGES).parquet(table)
+    row = F.struct(*(c for c in marts.USER_ENGAGEMENT_COLUMNS if c != "user_id"))
+    newest = changes.groupBy("user_id").agg(F.max_by(row, "batch").alias("row"))
+    return newest.select("user_id", "row.*").select(*marts.USER_ENGAGEMENT_COLUMNS)
 
 
 def stream_folder(root: str, name: str) -> tuple[str, str]:

@@ -10,13 +10,14 @@ import pytest
 
 from reelpulse.plans import report
 from reelpulse.session import table_path
+from reelpulse.sources.store import latest_version
 
 
 @pytest.fixture(scope="module")
 def analysed(spark, sf001, scratch):
     store = os.path.join(scratch, "report-store")
     rows = report.analysis_report(spark, sf001, store=store).collect()
-    path = table_path(spark, "analysis_report", store).replace("file:", "")
+    path = latest_version(spark, table_path(spark, "analysis_report", store)).replace("file:", "")
     files = glob.glob(os.path.join(path, "part-*.json"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as f:

@@ -8,13 +8,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelpulse import schemas
+from reelpulse.functions.columns import parse_duration
 from reelpulse.operators import audits
-from reelpulse.plans import etl
+from reelpulse.plans import etl, jobs, report
+from reelpulse.session import table_path
+from reelpulse.sources.store import latest_version, read_table, read_version, write_table
 
 T = dt.datetime
 
@@ -82,3 +86,42 @@ def test_late_and_repeated_reports(spark):
     dupes = {r["date"]: tuple(r)[1:] for r in audits.duplicate_view_audit(logs).collect()}
     assert dupes == {dt.date(2027, 1, 1): (5, 2, 3), None: (2, 1, 1)}
     assert audits.duplicate_view_audit(logs).filter(F.col("exact_repeats") > F.col("resent_repeats")).count() == 0
+
+
+def test_overlapping_refreshes_and_open_results(spark, sf001, tmp_path):
+    store = str(tmp_path)
+    opened = etl.build_marts(spark, sf001, store)
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(etl.etl_marts_refresh, spark, sf001, store), pool.submit(report.analysis_report, spark, sf001, store)]
+        counts, rows = (run.result() for run in runs)
+    expected = {name: df.count() for name, df in opened.items()}  # the first versions are still there
+    assert {r.table_name: r.row_count for r in counts.collect()} == expected
+    assert rows.count() > 0
+
+
+def test_a_stopped_write_leaves_the_stored_table(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    write_table(spark.range(5), path)
+    failing = spark.range(9).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing, path)
+    assert read_table(spark, path).count() == 5
+
+
+def test_reporting_queries_store_their_tables_and_the_audit_counts_them(spark, sf001, monkeypatch):
+    stored = jobs.daily_active_users(spark, sf001)
+    latest = latest_version(spark, table_path(spark, "daily_active_users"))
+    assert read_version(spark, latest).exceptAll(stored).isEmpty() and stored.count() > 0
+    build = etl.build_marts
+
+    def damaged(*args):
+        tables = build(*args)
+        return tables | {"daily_active_users": tables["daily_active_users"].limit(3)}
+
+    monkeypatch.setattr(etl, "build_marts", damaged)
+    assert {r.table_name: r.row_count for r in jobs.row_count_audit(spark, sf001).collect()}["daily_active_users"] == 3
+
+
+def test_running_time_with_a_line_break_is_no_number(spark):
+    texts = spark.createDataFrame([("95\n",), (" 95 ",), ("1e2",)], "t string")
+    assert [r[0] for r in texts.select(parse_duration("t")).collect()] == [None, 95.0, 100.0]

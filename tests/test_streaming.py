@@ -97,6 +97,6 @@ def test_user_engagement_upsert(spark, setting):
     _, users = setting
     as_of = T(2027, 1, 9)
     table, views = _run_two_waves(
-        spark, lambda s, t, c: streams.stream_user_engagement_upsert(s, users, t, c, as_of, buckets=3))
+        spark, lambda s, t, c: streams.stream_user_engagement_upsert(s, users, t, c, as_of))
     got = streams.read_engagement_table(spark, table)
     assert _sorted(got.collect()) == _sorted(marts.user_engagement(views, users, as_of).collect())
