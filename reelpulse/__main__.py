@@ -1,6 +1,6 @@
 """Command line: run the batch job, the analysis job, or any query over a data folder.
 
-    python -m reelpulse refresh --data /data/viewing [--store /shared/tables]
+    python -m reelpulse refresh --data /data/viewing [--csv] [--as-of 2027-01-09]
     python -m reelpulse analyse [--store /shared/tables]
     python -m reelpulse query top_genre_by_country --data /data/viewing [--out /shared/out] [--rows 20]
     python -m reelpulse list
@@ -11,8 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import posixpath
 import sys
 
+from .config import DEFAULT_AS_OF
 from .plans import etl, jobs, report
 from .session import STORE_CONF, build_session
 
@@ -29,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="clean the inputs and replace the five reporting tables")
     refresh.add_argument("--data", required=True, help="folder holding watch_logs, movies and users parquet")
+    refresh.add_argument("--as-of", default=DEFAULT_AS_OF, help="reporting day, against which tenure is measured (default: %(default)s)")
+    refresh.add_argument("--csv", action="store_true", help="read watch_logs.csv, movies.csv and users.csv instead, and write the JSON report too")
     sub.add_parser("analyse", help="read the stored tables and write the JSON report")
     query = sub.add_parser("query", help="run one query")
     query.add_argument("name")
@@ -47,7 +51,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.store:
         spark.conf.set(STORE_CONF, args.store)
     if args.command == "refresh":
-        etl.etl_marts_refresh(spark, args.data).show(truncate=False)
+        if args.csv:
+            files = [posixpath.join(args.data, f"{name}.csv") for name in ("watch_logs", "movies", "users")]
+            report.csv_refresh_report(spark, *files, as_of=args.as_of).show(200, truncate=False)
+        else:
+            etl.etl_marts_refresh(spark, args.data, as_of=args.as_of).show(truncate=False)
     elif args.command == "analyse":
         report.run_analysis(spark).show(200, truncate=False)
     else:

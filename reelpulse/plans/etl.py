@@ -30,6 +30,7 @@ from ..operators.sqltext import with_ctes
 from ..session import table_path
 from ..sources.csv import read_csv_table, write_csv
 from ..sources.store import read_table, read_version, write_folder, write_table
+from ..sources.tables import Inputs
 from .viewing import ViewingData
 
 log = logging.getLogger("reelpulse")
@@ -37,13 +38,16 @@ log = logging.getLogger("reelpulse")
 MART_NAMES = tuple(schemas.MARTS)
 
 
-def build_marts(spark: SparkSession, data_dir: str, store: str | None = None,
-                as_of: _dt.datetime | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Store new versions of the five reporting tables under ``store``; return them as stored."""
+def build_marts(spark: SparkSession, data_dir: str | None, store: str | None = None,
+                as_of: _dt.datetime | str = DEFAULT_AS_OF, inputs: Inputs | None = None) -> dict[str, DataFrame]:
+    """Store new versions of the five reporting tables under ``store``; return them as stored.
+
+    ``inputs`` takes the place of the Parquet tables in ``data_dir``.
+    """
     try:
-        data = ViewingData(spark, data_dir, as_of)
-        inputs = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
-        for name, rows in _concurrently({name: df.count for name, df in inputs.items()}).items():
+        data = ViewingData(spark, data_dir, as_of, inputs)
+        raw = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
+        for name, rows in _concurrently({name: df.count for name, df in raw.items()}).items():
             log.info("read %s: %d rows", name, rows)
         written = {"watch_summary": write_table(data.summary, table_path(spark, "watch_summary", store),
                                                 "watch_summary")}

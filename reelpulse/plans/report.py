@@ -22,6 +22,7 @@ from ..operators import activity, content, engagement, marts, regional
 from ..operators.sqltext import with_ctes
 from ..session import table_path
 from ..sources.store import new_version, read_version, store_table, write_table
+from ..sources.tables import load_csv_inputs
 from .etl import build_marts, stored_marts
 
 REPORT_SECTIONS = ("engagement_stats", "content_stats", "activity_stats", "genre_country_stats")
@@ -140,6 +141,13 @@ def analysis_report(spark: SparkSession, data_dir: str, store: str | None = None
     return run_analysis(spark, store, build_marts(spark, data_dir, store, as_of))
 
 
+def csv_refresh_report(spark: SparkSession, watch_logs: str, movies: str, users: str, store: str | None = None,
+                       as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the reporting tables from three CSV files for the day ``as_of``, then run the analysis over them."""
+    inputs = load_csv_inputs(spark, watch_logs, movies, users)
+    return run_analysis(spark, store, build_marts(spark, None, store, as_of, inputs))
+
+
 ACTIVITY_LABELS = ("Average Daily Active Users", "Average Weekly Active Users", "Platform Stickiness (DAU/WAU)",
                    "Peak Viewing Hour")
 

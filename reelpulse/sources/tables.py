@@ -6,8 +6,10 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .. import schemas
+from .csv import read_csv_by_header
 
 
 @dataclass(frozen=True)
@@ -32,3 +34,14 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The view log, catalogue and profiles stored under ``data_dir``."""
     return Inputs(read_input(spark, data_dir, "watch_logs"), read_input(spark, data_dir, "movies"),
                   read_input(spark, data_dir, "users"))
+
+
+def load_csv_inputs(spark: SparkSession, watch_logs: str, movies: str, users: str) -> Inputs:
+    """The three raw inputs from headered CSV files.
+
+    Only the audits need to know when a report arrived, so the view log may
+    lack ``received_at``; any other missing column fails.
+    """
+    log = StructType([f for f in schemas.WATCH_LOGS.fields if f.name != "received_at"])
+    return Inputs(read_csv_by_header(spark, watch_logs, log), read_csv_by_header(spark, movies, schemas.MOVIES),
+                  read_csv_by_header(spark, users, schemas.USERS))

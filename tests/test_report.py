@@ -8,8 +8,9 @@ import os
 
 import pytest
 
-from reelpulse.plans import report
+from reelpulse.plans import etl, report
 from reelpulse.session import table_path
+from reelpulse.sources.csv import write_csv
 from reelpulse.sources.store import latest_version
 
 
@@ -57,3 +58,21 @@ def test_document_matches_rows(analysed):
     assert joined == by_metric[("genre_country_stats", "genre_countries")]
     stickiness = doc["activity_stats"]["stickiness"]
     assert 0 < stickiness <= 1
+
+
+def test_report_from_csv_without_arrival_times(spark, odd, tmp_path):
+    """The day moves tenure, and a file without a needed column is refused."""
+    files = []
+    for name, columns in (("watch_logs", ["timestamp", "user_id", "device", "movie_id", "watch_time"]), ("movies", None), ("users", None)):
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        files.append(str(tmp_path / f"{name}.csv"))
+        write_csv(table.select(*columns) if columns else table, files[-1])
+    rows = report.csv_refresh_report(spark, *files, store=str(tmp_path / "store"), as_of="2027-02-01 00:00:00")
+    assert {r.section for r in rows.select("section").distinct().collect()} == set(report.REPORT_SECTIONS)
+    stored = etl.stored_marts(spark, str(tmp_path / "store"))["user_engagement"]
+    usual = etl.build_marts(spark, odd, str(tmp_path / "other"))["user_engagement"]
+    later = stored.alias("a").join(usual.alias("b"), "user_id").selectExpr("a.days_since_signup - b.days_since_signup AS days").dropna()
+    assert [r.days for r in later.distinct().collect()] == [23]
+    write_csv(spark.read.parquet(f"{odd}/users.parquet").drop("country"), files[2])
+    with pytest.raises(ValueError, match="country"):
+        report.csv_refresh_report(spark, *files, store=str(tmp_path / "store"))
