@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.llm.cells import whole_cells
 from reelpulse.llm.components import connected_components
 from reelpulse.llm.hashtables import run_folder
 from reelpulse.llm.textbytes import mix
@@ -114,23 +115,6 @@ def embedding_groups(table: DataFrame, key: str = "vec_id", vector: str = "embed
         key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.cast("long").alias("component_id"), (component == F.col(key)).alias("kept"))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no cell is split between two of them."""
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        whole = pa.Table.from_batches([batch])
-        held = whole if held is None else pa.concat_tables([held, whole])
-        cells = held.column("cell").to_numpy()
-        last = int(np.searchsorted(cells, cells[-1]))
-        if last:
-            yield held.slice(0, last)
-            held = held.slice(last)
-    if held is not None:
-        yield held
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Verify the pairs of every cell.
 
@@ -138,7 +122,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     that join each group of a cell. A pair that shares several buckets counts
     in the smallest of them.
     """
-    for table in _cells(batches):
+    for table in whole_cells(batches):
         table = table.combine_chunks()
         column = {name: table.column(name).to_numpy() for name in ("cell", "bucket", "left", "inner", "id", "weight")}
         vectors, codes = matrix(_flat(table, "v")), matrix_of_longs(_flat(table, "codes"))

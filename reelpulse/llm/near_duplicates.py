@@ -8,8 +8,13 @@ Jaccard similarity of at least 75 %. Candidates come from independent trees:
 * In every tree a document follows the path of two such tokens. Documents on
   the same path share a node, and each is compared with the node's first one.
 * Nodes that still hold documents of different groups are searched on: small
-  ones pair by pair, large ones after branching along two further tokens each,
-  which a similar pair shares with a probability of at least 94 %.
+  ones are compared exhaustively, large ones branch along two further tokens,
+  of which a similar pair shares one with a probability of at least 94 %. What
+  is still large after the last branching is compared block by block.
+
+An exhaustive comparison counts the common shingles of all documents of a cell
+with a matrix product and returns one row per document that joins another
+group, so neither pairs nor links of a large family are ever written out.
 
 With 16 trees a pair at the threshold misses all common nodes about twice in a
 million. Every link is confirmed on the full shingle sets, which scanning tasks
@@ -27,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.llm.cells import whole_cells
 from reelpulse.llm.components import connected_components
 from reelpulse.llm.hashtables import open_array, run_folder, write_bucket
 from reelpulse.llm.textbytes import Chunk, chunks, mix
@@ -34,8 +40,11 @@ from reelpulse.llm.textbytes import Chunk, chunks, mix
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES = 16
-LEAF = 24
+LEAF = 1024
 LEVELS = 3
+_FEW_PAIRS = 200
+_SLICE_SHINGLES = 1 << 21
+_SLICE_COLUMNS = 4096
 _FUNCTIONS = 2 * TREES
 _SEEDS = mix(np.arange(1, 2 * _FUNCTIONS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 _FILE_SHINGLES = 1 << 22
@@ -73,9 +82,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         open_nodes = _undecided(nodes, groups)
         last = level == LEVELS - 1
         small = open_nodes if last else open_nodes.where(F.col("members") <= LEAF)
-        pairs = small.alias("x").join(small.alias("y"), "path").where("x.doc > y.doc AND x.group <> y.group")
-        pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
-        _confirmed(pairs, sketches, folder).write.parquet(f"{folder}/links-{level + 1}")
+        _compared(small, sketches, folder).write.parquet(f"{folder}/links-{level + 1}")
         links.append(f"{folder}/links-{level + 1}")
         if last:
             break
@@ -124,13 +131,101 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
             for a, i, m, b, j, n in zip(*(rows[f"{s}_{c}"] for s in "ab" for c in ("file", "start", "size")), strict=True):
                 x = open_array(folder, "sets", "shingles", a, "<u8")[i:i + m]
                 y = open_array(folder, "sets", "shingles", b, "<u8")[j:j + n]
-                common = int((x[np.minimum(np.searchsorted(x, y), m - 1)] == y).sum())
+                common = common_shingles(x, y)
                 keep.append(100 * common >= SIMILARITY_PERCENT * (m + n - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def _compared(nodes: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) that join the groups within each node.
+
+    A node of up to LEAF documents is one cell. A larger one is split into blocks of half
+    that size, and every two blocks meet in a cell.
+    """
+    blocks = F.when(F.col("members") <= LEAF, 1).otherwise(F.ceil(2 * F.col("members") / LEAF))
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    others = F.when(F.col("blocks") == 1, F.array("own")).otherwise(
+        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own")))
+    members = nodes.withColumn("blocks", blocks.cast("long")).withColumn("own", own).select("*", F.explode(others).alias("other"))
+    cell = F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other"))
+    members = members.select(cell.alias("cell"), "doc", "group").join(sketches.select("doc", "size", "file", "start"), "doc")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches):
+            column = {name: table.column(name).to_numpy() for name in table.schema.names}
+            bounds = np.r_[np.flatnonzero(np.r_[True, column["cell"][1:] != column["cell"][:-1]]), len(table)]
+            a, b = [], []
+            for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                group = column["group"][low:high]
+                if (group == group[0]).all():
+                    continue
+                sets = [open_array(folder, "sets", "shingles", f, "<u8")[i:i + n] for f, i, n in zip(
+                    *(column[c][low:high].tolist() for c in ("file", "start", "size")), strict=True)]
+                joined = _joined_groups(sets, group)
+                moved = np.flatnonzero(joined != group)
+                a.append(group[moved])
+                b.append(joined[moved])
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    return members.repartition("cell").sortWithinPartitions("cell", "doc").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _joined_groups(sets: list[np.ndarray], group: np.ndarray) -> np.ndarray:
+    """The smallest group that similar sets lead to from each set's own group."""
+    sizes = np.array([len(x) for x in sets])
+    i, j = np.triu_indices(len(sets), 1)
+    few = len(i) <= _FEW_PAIRS
+    fits = (group[i] != group[j]) & (100 * np.minimum(sizes[i], sizes[j]) >= SIMILARITY_PERCENT * np.maximum(sizes[i], sizes[j]))
+    i, j = i[fits], j[fits]
+    if few:
+        common = np.array([common_shingles(sets[x], sets[y]) for x, y in zip(i.tolist(), j.tolist(), strict=True)], dtype=np.int64)
+    else:
+        common = common_counts(sets)[i, j]
+    near = 100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes[j] - common)
+    names, own = np.unique(group, return_inverse=True)
+    i, j = own[i[near]], own[j[near]]
+    root = np.arange(len(names))
+    while (root[i] != root[j]).any():
+        low = np.minimum(root[i], root[j])
+        for side in (i, j):
+            np.minimum.at(root, root[side], low)
+            np.minimum.at(root, side, low)
+        root = root[root]
+    return names[root[own]]
+
+
+def common_shingles(x: np.ndarray, y: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets, neither of them empty."""
+    return int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sorted sets, counted over slices of the hash range."""
+    n, total = len(sets), sum(len(x) for x in sets)
+    slices = -(-total // _SLICE_SHINGLES)
+    edges = (np.arange(1, slices, dtype=np.float64) * (2.0 ** 64 / slices)).astype(np.uint64)
+    cuts = [np.r_[0, np.searchsorted(x, edges), len(x)] for x in sets]
+    counts = np.zeros((n, n), dtype=np.float32)
+    for k in range(slices):
+        parts = [x[c[k]:c[k + 1]] for x, c in zip(sets, cuts, strict=True)]
+        _, column, seen = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(n), [len(x) for x in parts])
+        shared = seen > 1
+        place = np.cumsum(shared) - 1
+        owner, column = owner[shared[column]], place[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for first in range(0, int(shared.sum()), _SLICE_COLUMNS):
+            low, high = np.searchsorted(column, [first, first + _SLICE_COLUMNS])
+            has = np.zeros((n, _SLICE_COLUMNS), dtype=np.float32)
+            has[owner[low:high], column[low:high] - first] = 1
+            counts += has @ has.T
+    return counts.astype(np.int64)
+
+
 def shingle_sets(chunk: Chunk) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every document."""
     words, bounds = chunk.words()

@@ -84,6 +84,39 @@ def test_near_duplicate_groups_match_brute_force(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_large_families_of_near_copies_lose_no_link(spark, monkeypatch):
+    """Copies that share 60 to 90 % of their shingles, compared in blocks and in slices of the hash range."""
+    monkeypatch.setattr(near_duplicates, "LEAF", 16)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(240)]
+    texts = []
+    for _ in range(150):
+        own = list(base)
+        for place in draw.sample(range(240), draw.randint(3, 9)):
+            own[place] = f"edit{draw.random()}"
+        texts.append(own)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for _ in range(4):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(group)
+
+
+def test_common_shingles_are_counted_in_slices(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SLICE_SHINGLES", 500)
+    monkeypatch.setattr(near_duplicates, "_SLICE_COLUMNS", 7)
+    rng = np.random.default_rng(3)
+    every = rng.integers(0, 2 ** 64, 90, dtype=np.uint64)
+    sets = [np.unique(rng.choice(every, rng.integers(1, 80))) for _ in range(40)]
+    counts = near_duplicates.common_counts(sets)
+    assert all(counts[i, j] == len(np.intersect1d(x, y)) for i, x in enumerate(sets) for j, y in enumerate(sets))
+
+
 def fewest_sequences(lengths: list[int], capacity: int) -> int:
     """A lower bound: pieces over half a sequence never share one, and those of k or more only fit beside pieces up to capacity - k."""
     bounds = []
