@@ -60,10 +60,13 @@ def store_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names, registered with the context.
 
-    Falls back to a folder under the table store when the session names none.
+    A local session that names none uses a folder under the table store. On a
+    cluster that could be each machine's own disk, so there the setting is required.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = posixpath.join(store_root(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
