@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import WEEKDAY_NAMES
@@ -37,19 +37,27 @@ def activity_averages(dau: DataFrame, wau: DataFrame, stickiness: DataFrame) ->
         stickiness.select(F.avg("stickiness")).scalar().alias("stickiness"))
 
 
-def hourly_views(views: DataFrame) -> DataFrame:
-    """Views per hour of day of the zoneless event time; idle hours have no row.
+def views_by_weekday_and_hour(views: DataFrame) -> DataFrame:
+    """Views per (weekday, hour) of the zoneless event time: at most 168 rows, Monday is 0.
 
     ``views`` is the per-view table or the cleaned log: both have one row per view.
+    The hourly and weekday tables both start from this count, so a job that
+    needs the two scans the log once.
     """
-    return (timed_views(views).groupBy(F.hour("timestamp").cast("int").alias("hour"))
+    return (timed_views(views)
+            .groupBy(F.weekday(calendar_date("timestamp")).alias("weekday"), F.hour("timestamp").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("views")))
 
 
+def hourly_views(views: DataFrame) -> DataFrame:
+    """Views per hour of day; idle hours have no row."""
+    return views_by_weekday_and_hour(views).groupBy("hour").agg(F.sum("views").alias("views"))
+
+
 def weekday_counts(views: DataFrame) -> DataFrame:
-    """One row with a view count for each weekday, Monday first, in a single pass."""
-    day = F.weekday(calendar_date("timestamp"))
-    return timed_views(views).agg(*[F.count_if(day == i).alias(f"d{i}") for i in range(7)])
+    """One row with a view count for each weekday, Monday first."""
+    return views_by_weekday_and_hour(views).agg(*[
+        F.coalesce(F.sum(F.when(F.col("weekday") == i, F.col("views"))), F.lit(0).cast("long")).alias(f"d{i}") for i in range(7)])
 
 
 def weekday_views(views: DataFrame) -> DataFrame:
@@ -78,17 +86,26 @@ def activity_stats(averages: DataFrame, hourly: DataFrame, views: DataFrame) ->
                            weekdays.alias("daily_pattern"))
 
 
-def rolling_seven_day_active_users(views: DataFrame, dau: DataFrame) -> DataFrame:
+def rolling_seven_day_active_users(views: DataFrame) -> DataFrame:
     """Distinct viewers over each date with a view and the six dates before it.
 
-    Each distinct (user, date) pair is spread onto the seven dates whose
-    window contains it, kept only for dates that have a row in ``dau``,
-    then counted per date: seven rows per active user-day, whatever the skew.
+    A viewer counts from each active date until six dates after it. Stretches
+    that touch are one: the viewer adds 1 on its first date and takes 1 away
+    on the date after its last. The running total of these changes, a few rows
+    per date, is the result.
     """
-    user_days = timed_views(views).select("user_id", calendar_date("timestamp").alias("day")).distinct()
-    spread = user_days.select("user_id", F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("date"))
-    return (spread.join(dau.select("date"), "date", "left_semi")
-            .groupBy("date").agg(F.count_distinct("user_id").alias("active_users_7d")))
+    day = F.col("day")
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    user_days = (timed_views(views).select("user_id", calendar_date("timestamp").alias("day")).distinct()
+                 .select("day", F.lag("day").over(by_user).alias("before"), F.lead("day").over(by_user).alias("after")))
+    starts = F.col("before").isNull() | (F.date_add("before", 7) < day)
+    ends = F.col("after").isNull() | (F.date_add(day, 7) < F.col("after"))
+    active = F.struct(day.alias("date"), F.when(starts, 1).otherwise(0).alias("change"), F.lit(True).alias("active"))
+    gone = F.struct(F.date_add(day, 7).alias("date"), F.lit(-1).alias("change"), F.lit(False).alias("active"))
+    changes = (user_days.select(F.inline(F.when(ends, F.array(active, gone)).otherwise(F.array(active))))
+               .groupBy("date").agg(F.sum("change").alias("change"), F.max("active").alias("active")))
+    return (changes.select("date", "active", F.sum("change").over(Window.orderBy("date")).alias("active_users_7d"))
+            .filter("active").drop("active"))
 
 
 def country_daily_active_users(views: DataFrame, users: DataFrame) -> DataFrame:

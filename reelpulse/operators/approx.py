@@ -2,7 +2,7 @@
 
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) with
 a 1% relative standard deviation, merged map-side and shuffled as sketches,
-so memory per group is fixed whatever the group's size. Medians use
+so memory per group is bounded whatever the group's size. Medians use
 Spark's quantile summaries (``percentile_approx``).
 """
 
@@ -35,10 +35,15 @@ def approx_weekly_active_users(views: DataFrame, rsd: float = DISTINCT_RSD) -> D
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")))
 
 
-def approx_distinct_viewers_per_movie(summary: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct viewers per listed movie."""
+def approx_distinct_viewers_per_movie(summary: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct viewers per listed movie.
+
+    There are thousands of movies, most with few viewers, so this uses the
+    sketches that stay small for small groups. 2 ** 14 buckets give a
+    relative standard deviation of 0.8%.
+    """
     return (summary.filter(F.col("duration").isNotNull()).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_viewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("double").alias("approx_viewers")))
 
 
 def approx_top_movies(summary: DataFrame, share: float = 0.01) -> DataFrame:

@@ -213,7 +213,7 @@ def activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_seven_day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers over the seven days ending on each active day."""
     data = ViewingData(spark, data_dir)
-    return activity.rolling_seven_day_active_users(data.views, data.dau)
+    return activity.rolling_seven_day_active_users(data.views)
 
 
 def country_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,13 +85,21 @@ class ViewingData:
     def movie_minutes(self) -> DataFrame:
         return content.movie_watch_time(self.summary)
 
+    @cached_property
+    def active_by_day_and_week(self) -> tuple[DataFrame, DataFrame]:
+        # Metrics that need both counts take them from the viewers' active
+        # dates, which Spark then derives from the log once.
+        days = marts.viewing_days(self.views)
+        return marts.daily_active_users(days), marts.weekly_active_users(days)
+
     @cached_property
     def stickiness(self) -> DataFrame:
-        return activity.weekly_stickiness(activity.avg_dau_per_week(self.dau), self.wau)
+        dau, wau = self.active_by_day_and_week
+        return activity.weekly_stickiness(activity.avg_dau_per_week(dau), wau)
 
     @cached_property
     def averages(self) -> DataFrame:
-        return activity.activity_averages(self.dau, self.wau, self.stickiness)
+        return activity.activity_averages(*self.active_by_day_and_week, self.stickiness)
 
     @cached_property
     def hourly(self) -> DataFrame:

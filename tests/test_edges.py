@@ -106,7 +106,7 @@ def test_active_users_across_the_iso_year(data):
 
 
 def test_rolling_window_counts_each_viewer_once(data):
-    got = {r["date"]: r["active_users_7d"] for r in activity.rolling_seven_day_active_users(data.views, data.dau).collect()}
+    got = {r["date"]: r["active_users_7d"] for r in activity.rolling_seven_day_active_users(data.views).collect()}
     assert got == {dt.date(2024, 12, 29): 1, dt.date(2024, 12, 30): 2, dt.date(2024, 12, 31): 3,
                    dt.date(2025, 1, 1): 5}
 
