@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ..config import LIGHT_MAX, MEDIUM_MAX, PLAIN_NUMBER_PATTERN
 
-_MICROS_PER_DAY = 86_400_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,17 +58,6 @@ def time_of_day_micros(ts: Column | str) -> Column:
             + (seconds * 1_000_000).cast("long"))
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds, for zoneless timestamps, whatever the session time zone.
-
-    Built from the calendar-date difference and the times of day, so no
-    conversion through a zone (and its daylight-saving jumps) takes place.
-    """
-    s, e = _col(start), _col(end)
-    return (F.datediff(e.cast("date"), s.cast("date")).cast("long") * _MICROS_PER_DAY
-            + time_of_day_micros(e) - time_of_day_micros(s))
-
-
 def days_since_signup(signup: Column | str, as_of: _dt.datetime | str) -> Column:
     """Whole days from signup to ``as_of``, rounded down (4.25 gives 4, -0.25 gives -1)."""
     signup, end = _col(signup), as_of_literal(as_of)

@@ -10,18 +10,16 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF
-from ..functions import as_of_literal, calendar_date, micros_between
+from ..functions import as_of_literal, calendar_date
 from .cleaning import CLEAN_MOVIES_CTE, CLEAN_USERS_CTE, CLEAN_VIEWS_CTE, PARSED_MOVIES_CTE
 from .marts import (DAILY_ACTIVE_USERS_CTE, GENRE_TRENDS_CTE, USER_ENGAGEMENT_CTE, WATCH_SUMMARY_CTE,
                     WEEKLY_ACTIVE_USERS_CTE)
 from .sqltext import with_ctes
 
-_MICROS_PER_SECOND = 1_000_000
-
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -79,36 +77,41 @@ def orphan_view_audit(watch_logs: DataFrame, movies: DataFrame, users: DataFrame
     Always six rows; a view can count under several reasons.
     """
     ts = F.col("timestamp")
-    base = watch_logs.agg(F.count_if(F.col("user_id").isNull()).alias("missing_user_id"),
-                          F.count_if(F.col("movie_id").isNull()).alias("missing_movie_id"),
-                          F.count_if(ts.isNull()).alias("missing_timestamp"),
-                          F.count_if(ts > as_of_literal(as_of)).alias("future_timestamp"))
-
-    def unlisted(key: str, table: DataFrame) -> DataFrame:
-        per_key = watch_logs.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("views"))
-        orphans = per_key.join(table.select(key).distinct(), key, "left_anti")
-        return orphans.agg(F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"))
+    views = F.count(F.lit(1)).alias("views")
+    per_user = watch_logs.groupBy("user_id").agg(
+        views, F.count_if(F.col("movie_id").isNull()).alias("missing_movie_id"),
+        F.count_if(ts.isNull()).alias("missing_timestamp"), F.count_if(ts > as_of_literal(as_of)).alias("future_timestamp"))
+    per_movie = watch_logs.filter(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(views)
+
+    def total(rows: Column, name: str) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).alias(name)
+
+    listed = users.select("user_id").distinct().withColumn("listed", F.lit(True))
+    unlisted_user = F.col("user_id").isNotNull() & F.col("listed").isNull()
+    by_user = per_user.join(listed, "user_id", "left").agg(
+        total(F.when(F.col("user_id").isNull(), F.col("views")), "missing_user_id"),
+        total(F.when(unlisted_user, F.col("views")), "unlisted_user"),
+        *[total(F.col(c), c) for c in ("missing_movie_id", "missing_timestamp", "future_timestamp")])
+    unlisted_movie = per_movie.join(movies.select("movie_id").distinct(), "movie_id", "left_anti").agg(
+        total(F.col("views"), "unlisted_movie")).scalar()
 
     order = ["missing_user_id", "missing_movie_id", "unlisted_user", "unlisted_movie", "missing_timestamp",
              "future_timestamp"]
     cells = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).cast("long").alias("views")) for r in order])
-    return base.select(
-        "missing_user_id", "missing_movie_id", "missing_timestamp", "future_timestamp",
-        unlisted("user_id", users).scalar().alias("unlisted_user"),
-        unlisted("movie_id", movies).scalar().alias("unlisted_movie"),
-    ).select(F.inline(cells))
+    return by_user.withColumn("unlisted_movie", unlisted_movie).select(F.inline(cells))
 
 
 def late_arrival_audit(watch_logs: DataFrame, lateness: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
     """Per event date: views, views received more than ``lateness`` after the event, longest delay."""
-    delay = micros_between("timestamp", "received_at")
-    limit = int(lateness.total_seconds() * _MICROS_PER_SECOND)
+    delay = F.col("received_at") - F.col("timestamp")
+    seconds = sum(F.date_part(F.lit(part), F.col("_max")) * size
+                  for part, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (watch_logs.filter(F.col("timestamp").isNotNull())
             .groupBy(calendar_date("timestamp").alias("date"))
-            .agg(F.count(F.lit(1)).alias("views"), F.count_if(delay > limit).alias("late_views"),
+            .agg(F.count(F.lit(1)).alias("views"), F.count_if(delay > F.lit(lateness)).alias("late_views"),
                  F.max(delay).alias("_max"))
             .select("date", "views", "late_views",
-                    F.floor(F.col("_max") / F.lit(_MICROS_PER_SECOND)).cast("long").alias("max_delay_seconds")))
+                    F.floor(seconds).cast("long").alias("max_delay_seconds")))
 
 
 def duplicate_view_audit(watch_logs: DataFrame) -> DataFrame:

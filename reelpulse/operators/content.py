@@ -6,7 +6,7 @@ top-k cuts run as Spark's take-ordered operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar_date, iso_week, iso_year, short_title
@@ -91,6 +91,34 @@ def content_stats(popularity: DataFrame, completion: DataFrame, minutes: DataFra
     return by_views.unionByName(by_completion).unionByName(by_minutes)
 
 
+def content_stats_of_views(summary: DataFrame, k: int = 5) -> DataFrame:
+    """The rows of ``content_stats``, from one pass over the per-view table.
+
+    Views are folded per title; these few rows are then added up per genre and
+    per movie, and each metric ranks its own rows: highest value first, nulls
+    last, ties by key.
+    """
+    titles = summary.groupBy("movie_id", "title", "genre").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("minutes"),
+        F.sum("watch_completion").alias("completion"), F.count("watch_completion").alias("completed"))
+    totals = ["views", "minutes", "completion", "completed"]
+    genre = F.struct(F.lit(True).alias("is_genre"), F.col("genre").alias("key"), F.col("genre").alias("label"), *totals)
+    movie = F.struct(F.lit(False).alias("is_genre"), F.col("movie_id").alias("key"), F.col("title").alias("label"), *totals)
+    levels = (titles.select(F.inline(F.array(genre, movie))).filter("key IS NOT NULL AND label IS NOT NULL")
+              .groupBy("is_genre", "key", "label").agg(*[F.sum(c).alias(c) for c in totals]))
+
+    def metric(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value.alias("value"))
+
+    of_genre = F.array(metric("genre_popularity", F.col("views").cast("double")),
+                       metric("genre_completion", F.try_divide("completion", "completed")))
+    of_movie = F.array(metric("top_content", F.col("minutes")))
+    rows = levels.select("key", "label", F.inline(F.when(F.col("is_genre"), of_genre).otherwise(of_movie)))
+    order = Window.partitionBy("metric").orderBy(F.desc_nulls_last("value"), F.asc("key"))
+    return (rows.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+            .select("metric", "rank", "key", "label", "value"))
+
+
 def distinct_genres(trends: DataFrame) -> DataFrame:
     """Distinct genre values of the country-genre table."""
     return trends.select("genre").distinct()

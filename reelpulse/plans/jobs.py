@@ -140,7 +140,7 @@ def genre_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content section of the report in long form: top genres by views and completion, top movies."""
     data = ViewingData(spark, data_dir)
-    return content.content_stats(data.popularity, data.completion, data.movie_minutes)
+    return content.content_stats_of_views(data.summary)
 
 
 def distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:
