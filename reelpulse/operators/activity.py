@@ -18,11 +18,37 @@ def avg_dau_per_week(dau: DataFrame) -> DataFrame:
             .agg(F.avg("daily_active_users").alias("avg_dau"), F.count(F.lit(1)).alias("days")))
 
 
+def weekly_ratio(weeks: DataFrame) -> DataFrame:
+    """Stickiness of rows (year, week, avg_dau, weekly_active_users): mean DAU divided by WAU."""
+    return weeks.select("year", "week", week_label("year", "week").alias("week_label"), "avg_dau", "weekly_active_users",
+                        (F.col("avg_dau") / F.col("weekly_active_users")).alias("stickiness"))
+
+
 def weekly_stickiness(avg_dau: DataFrame, wau: DataFrame) -> DataFrame:
     """Per ISO week present on both sides: mean DAU divided by WAU."""
-    return (avg_dau.join(wau, ["year", "week"], "inner")
-            .select("year", "week", week_label("year", "week").alias("week_label"), "avg_dau", "weekly_active_users",
-                    (F.col("avg_dau") / F.col("weekly_active_users")).alias("stickiness")))
+    return weekly_ratio(avg_dau.join(wau, ["year", "week"], "inner"))
+
+
+def weekly_activity(views: DataFrame) -> DataFrame:
+    """Daily and weekly active users per ISO week, from one pass over the views.
+
+    A viewer counts for a week on the first active date in it, so the weekly
+    count is a sum over dates, like the daily one.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("date")
+    first_in_week = F.coalesce(F.trunc(F.lag("date").over(by_user), "week") < F.trunc("date", "week"), F.lit(True))
+    return (timed_views(views).select("user_id", calendar_date("timestamp").alias("date")).distinct()
+            .withColumn("first_in_week", first_in_week)
+            .groupBy("date").agg(F.count(F.lit(1)).alias("users"), F.count_if("first_in_week").alias("new_users"))
+            .groupBy(iso_year("date").alias("year"), iso_week("date").alias("week"))
+            .agg(F.avg("users").alias("avg_dau"), F.sum("users").alias("user_days"), F.count(F.lit(1)).alias("days"),
+                 F.sum("new_users").alias("weekly_active_users")))
+
+
+def averages_of_weeks(weeks: DataFrame) -> DataFrame:
+    """The row of ``activity_averages``, from ``weekly_activity``."""
+    return weeks.agg((F.sum("user_days") / F.sum("days")).alias("avg_dau"), F.avg("weekly_active_users").alias("avg_wau"),
+                     F.avg(F.col("avg_dau") / F.col("weekly_active_users")).alias("stickiness"))
 
 
 def activity_averages(dau: DataFrame, wau: DataFrame, stickiness: DataFrame) -> DataFrame:
@@ -41,8 +67,7 @@ def views_by_weekday_and_hour(views: DataFrame) -> DataFrame:
     """Views per (weekday, hour) of the zoneless event time: at most 168 rows, Monday is 0.
 
     ``views`` is the per-view table or the cleaned log: both have one row per view.
-    The hourly and weekday tables both start from this count, so a job that
-    needs the two scans the log once.
+    The hourly and weekday tables both start from this count.
     """
     return (timed_views(views)
             .groupBy(F.weekday(calendar_date("timestamp")).alias("weekday"), F.hour("timestamp").cast("int").alias("hour"))
@@ -86,6 +111,18 @@ def activity_stats(averages: DataFrame, hourly: DataFrame, views: DataFrame) ->
                            weekdays.alias("daily_pattern"))
 
 
+def activity_stats_of_views(averages: DataFrame, views: DataFrame) -> DataFrame:
+    """The row of ``activity_stats``, with the peak hour and the weekday pattern from one pass over the views."""
+    hours = views_by_weekday_and_hour(views).groupBy("hour").agg(
+        F.sum("views").alias("views"), *[F.sum(F.when(F.col("weekday") == i, F.col("views"))).alias(f"d{i}") for i in range(7)])
+    pattern = F.create_map(*[c for i, name in enumerate(WEEKDAY_NAMES)
+                             for c in (F.lit(name), F.coalesce(F.sum(f"d{i}"), F.lit(0).cast("long")))])
+    peak = F.max_by("hour", F.struct("views", -F.col("hour")))
+    times = hours.agg(peak.alias("peak_hour"), pattern.alias("daily_pattern")).select(F.struct("peak_hour", "daily_pattern"))
+    return averages.withColumn("times", times.scalar()).select(
+        "avg_dau", "avg_wau", "stickiness", "times.peak_hour", "times.daily_pattern")
+
+
 def rolling_seven_day_active_users(views: DataFrame) -> DataFrame:
     """Distinct viewers over each date with a view and the six dates before it.
 

@@ -100,14 +100,6 @@ def timed_views(views: DataFrame) -> DataFrame:
     return views.filter(F.col("timestamp").isNotNull())
 
 
-def viewing_days(views: DataFrame) -> DataFrame:
-    """One row per viewer and active date, timed at midnight.
-
-    Active users by day and by week can be counted from it instead of the views.
-    """
-    return timed_views(views).select("user_id", calendar_date("timestamp").cast("timestamp_ntz").alias("timestamp")).distinct()
-
-
 def daily_active_users(views: DataFrame) -> DataFrame:
     """Distinct user_id per calendar date of the event time; idle days have no row."""
     return (timed_views(views).groupBy(calendar_date("timestamp").alias("date"))

@@ -86,20 +86,16 @@ class ViewingData:
         return content.movie_watch_time(self.summary)
 
     @cached_property
-    def active_by_day_and_week(self) -> tuple[DataFrame, DataFrame]:
-        # Metrics that need both counts take them from the viewers' active
-        # dates, which Spark then derives from the log once.
-        days = marts.viewing_days(self.views)
-        return marts.daily_active_users(days), marts.weekly_active_users(days)
+    def weekly_activity(self) -> DataFrame:
+        return activity.weekly_activity(self.views)
 
     @cached_property
     def stickiness(self) -> DataFrame:
-        dau, wau = self.active_by_day_and_week
-        return activity.weekly_stickiness(activity.avg_dau_per_week(dau), wau)
+        return activity.weekly_ratio(self.weekly_activity)
 
     @cached_property
     def averages(self) -> DataFrame:
-        return activity.activity_averages(*self.active_by_day_and_week, self.stickiness)
+        return activity.averages_of_weeks(self.weekly_activity)
 
     @cached_property
     def hourly(self) -> DataFrame:
