@@ -65,9 +65,8 @@ def write_bucket(folder: str, name: str, bucket: int, columns: dict[str, np.ndar
         system.move(draft, final)
 
 
-@functools.lru_cache(maxsize=1024)
-def open_array(folder: str, name: str, column: str, bucket: int, kind: str) -> np.ndarray:
-    """Map one written column into memory."""
+def map_array(folder: str, name: str, column: str, bucket: int, kind: str) -> np.ndarray:
+    """Map one written column into memory for as long as the array is used."""
     system, root = filesystem(folder)
     path = f"{root}/{name}-{column}-{bucket}"
     if isinstance(system, pafs.LocalFileSystem):
@@ -79,6 +78,9 @@ def open_array(folder: str, name: str, column: str, bucket: int, kind: str) -> n
         return np.memmap(local, dtype=kind, mode="r")
 
 
+open_array = functools.lru_cache(maxsize=1024)(map_array)
+
+
 @dataclass(frozen=True)
 class HashTable:
     """A written table: ``sizes`` holds the number of hashes of each bucket that has any."""

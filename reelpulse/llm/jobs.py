@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import embedding_duplicates, extraction, language_id, language_model, mixing, near_duplicates, nearest, packing, repeats, warc
+from reelpulse.llm import (
+    byte_pairs,
+    cell_clusters,
+    embedding_duplicates,
+    extraction,
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    part_codes,
+    repeats,
+    warc,
+)
+from reelpulse.llm.hashtables import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +82,42 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every embedding."""
     return embedding_duplicates.embedding_groups(_table(spark, folder, "embeddings"))
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to the shared folder, for queries that read them more than once."""
+    path = run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compressed code of every embedding, with its error and that of its label."""
+    table = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = part_codes.fit(table)
+    coded = _stored(part_codes.encode(table, books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "embedding-codes")
+    labels = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(books.entries)).alias("codebooks_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its ids and of the text that they decode to."""
+    encoded = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ids", "starts")
+    return byte_pairs.decode(encoded).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                             F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance, the summed distances and a digest of its centroid."""
+    rows, centroids = cell_clusters.cluster(_table(spark, folder, "embeddings"))
+    rows = _stored(rows, "embedding-clusters")
+    sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia")).first()[0]
+    digests = spark.createDataFrame([(k, _digest(c)) for k, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    return rows.join(F.broadcast(sums.join(digests, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")

@@ -42,12 +42,15 @@ _powers = {_BASE: np.ones(1, dtype=np.uint64), _INVERSE: np.ones(1, dtype=np.uin
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = _ONE
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64; only what usual chunks need is kept."""
+    if len(_powers[base]) >= n:
+        return _powers[base][:n]
+    steps = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
+    steps[0] = _ONE
+    powers = np.multiply.accumulate(steps)
+    if len(powers) == CHUNK_BYTES + 1:
+        _powers[base] = powers
+    return powers[:n]
 
 
 class Chunk:
@@ -92,16 +95,22 @@ def substring_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mix(raw + (ends - starts).astype(np.uint64))
 
 
-def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Split an Arrow text column into chunks of about ``most`` bytes; a longer text is one chunk."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of an Arrow text column end to end, and where each text starts and ends; a null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
-        return
+        return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Split an Arrow text column into chunks of about ``most`` bytes; a longer text is one chunk."""
+    data, offsets = text_bytes(texts)
     first = 0
-    while first < len(texts):
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1)
         yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last

@@ -8,10 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def finite(vector: str) -> Column:
+    """True for a vector that is not null and has no null or non-finite components."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def usable(vector: str) -> Column:
-    """True for a vector with a direction: neither null nor zero, without null or non-finite components."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    """True for a vector with a direction: finite and not zero."""
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
+
+
+def integers(vector: str, scale: int) -> Column:
+    """The vector with each component x as the integer floor(scale * x)."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+
+
+def integer_matrix(column: pa.Array) -> np.ndarray:
+    """An Arrow list column of equally long integer vectors as a matrix whose squared distances fit 64 bits."""
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    if len(values) and max(values.max(), -values.min()) >= 1 << 24:
+        raise ValueError("components are too large for exact squared distances")
+    return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
 
 
 def usable_vectors(table: DataFrame, vector: str) -> DataFrame:
