@@ -29,10 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reelpulse.llm.textbytes import text_bytes
+from reelpulse.llm.textbytes import parts, text_bytes
 
 WINDOW = 1 << 19
-_CACHED_WORDS, _LONGEST_CACHED = 400_000, 200
+_CACHED_WORDS, _LONGEST_CACHED = 200_000, 200
 _STRETCH = 64
 
 #: Endings that a word leaves to the next one after an apostrophe: 's 't 'm 'd and 're 've 'll.
@@ -140,18 +140,21 @@ class Vocabulary(dict):
     """Ids of each word met so far, as little-endian 32-bit numbers, from a file of base64 tokens and their ranks."""
 
     def __init__(self, path: str):
-        import tiktoken
-
         with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self._merges = tiktoken.Encoding("merges", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
             tokens[rank] = token
         self.lengths = np.array([len(token) for token in tokens])
         self.places = np.r_[0, np.cumsum(self.lengths)]
         self.letters = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
+    @functools.cached_property
+    def _merges(self):
+        import tiktoken
+
+        return tiktoken.Encoding("merges", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
@@ -220,7 +223,7 @@ def encode(docs: DataFrame, ranks: str | None = None, text: str = "text") -> Dat
     columns = [c for c in docs.columns if c not in ("ids", "starts")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             data, offsets = text_bytes(batch.column(columns.index(text)))
             ids, starts, bounds = vocabulary(path).encode(data, offsets)
             starts = (starts - np.repeat(offsets[:-1], np.diff(bounds))).astype("<u4")
@@ -245,9 +248,9 @@ def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             decoded = [
-                None if ids is None else vocabulary(path).decode(np.frombuffer(ids, dtype="<u4"), np.frombuffer(starts, dtype="<u4").astype(np.int64)).tobytes()
+                None if ids is None else vocabulary(path).decode(*(np.frombuffer(x, dtype="<u4").astype(np.int64) for x in (ids, starts))).tobytes()
                 for ids, starts in zip(*(batch.column(columns.index(c)).to_pylist() for c in ("ids", "starts")), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"])
 

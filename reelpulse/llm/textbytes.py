@@ -106,6 +106,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes, so that what a task makes of a batch stays small."""
+    for batch in batches:
+        rows = max(1, len(batch) * most // max(batch.nbytes, 1))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Split an Arrow text column into chunks of about ``most`` bytes; a longer text is one chunk."""
     data, offsets = text_bytes(texts)
