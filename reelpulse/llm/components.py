@@ -31,6 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         state = seen
         edges = _small_star(_large_star(edges))
+    else:
+        raise RuntimeError("connected components did not settle")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
 

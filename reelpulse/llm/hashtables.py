@@ -5,12 +5,13 @@ leading bits of the hash, one file of sorted hashes and one file per value
 column for each bucket. Workers map the files of a shared file system straight
 into memory, so a table takes no heap and all workers of a machine share its
 pages; from an object store or HDFS a worker first copies the bucket to an
-unnamed temporary file, which vanishes with the process.
+unnamed temporary file, which vanishes with the process. The number of buckets
+follows the size of the texts, so that one bucket stays small however large
+they are. A worker lets go of a task's maps when another task opens a table.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 import os
 import tempfile
@@ -19,19 +20,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.session import checkpoint_root
 
+BUCKET_BYTES = 8 << 20
+
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder the session names."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def bucket_bits(spark: SparkSession) -> int:
-    """Bits of a hash that choose its bucket: about one bucket for each shuffle partition."""
-    return max(1, math.ceil(math.log2(int(spark.conf.get("spark.sql.shuffle.partitions")))))
+def bucket_bits(texts: DataFrame, text: str) -> int:
+    """Bits of a hash that choose its bucket: one bucket for about ``BUCKET_BYTES`` of text, eight at least."""
+    size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(3, math.ceil(math.log2(max(size, 1) / BUCKET_BYTES)))
 
 
 def buckets_of(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -78,23 +84,46 @@ def map_array(folder: str, name: str, column: str, bucket: int, kind: str) -> np
         return np.memmap(local, dtype=kind, mode="r")
 
 
-open_array = functools.lru_cache(maxsize=1024)(map_array)
+_maps: dict[tuple, np.ndarray] = {}
+_task: list[int | None] = [None]
+_MOST_MAPS = 1024
+
+
+def open_array(folder: str, name: str, column: str, bucket: int, kind: str) -> np.ndarray:
+    """Map one written column into memory, once for all that a task asks of it."""
+    task = TaskContext.get()
+    attempt = task.taskAttemptId() if task else None
+    if attempt != _task[0] or len(_maps) >= _MOST_MAPS:
+        _maps.clear()
+        _task[0] = attempt
+    key = (folder, name, column, bucket, kind)
+    if key not in _maps:
+        _maps[key] = map_array(*key)
+    return _maps[key]
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The same counts in the fewest bytes that hold the largest of them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"))
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """A written table: ``sizes`` holds the number of hashes of each bucket that has any."""
+    """A written table: ``sizes`` holds the number of hashes of each bucket that has any.
+
+    ``columns`` are counts, written by ``narrow`` for each bucket.
+    """
 
     folder: str
     name: str
     bits: int
     sizes: dict[int, int]
-    types: dict[str, str]
+    columns: tuple[str, ...] = ()
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Which hashes the table has, and their values (0 where it has none)."""
         found = np.zeros(len(hashes), dtype=bool)
-        values = {column: np.zeros(len(hashes), dtype=kind) for column, kind in self.types.items()}
+        values = {column: np.zeros(len(hashes), dtype=np.int64) for column in self.columns}
         order = np.argsort(hashes)
         wanted = hashes[order]
         for bucket, start, end in split_sorted(wanted, self.bits):
@@ -105,6 +134,7 @@ class HashTable:
             hit = stored[at] == wanted[start:end]
             rows = order[start:end][hit]
             found[rows] = True
-            for column, kind in self.types.items():
-                values[column][rows] = open_array(self.folder, self.name, column, bucket, kind)[at[hit]]
+            for column in self.columns:
+                counts = open_array(self.folder, self.name, column, bucket, "u1")
+                values[column][rows] = counts.view(f"<u{len(counts) // len(stored)}")[at[hit]]
         return found, values

@@ -23,9 +23,8 @@ HIDDEN = 8
 WINDOW = 64
 PAD = 256
 SAMPLE_PER_LANGUAGE = 600
-MOST_LANGUAGES = 64
+PLACES = 16
 UNKNOWN = "und"
-_EXCERPT = 1000
 _CHUNK = 1 << 17
 
 
@@ -200,22 +199,25 @@ def identify(docs: DataFrame, network: Network, text: str = "text") -> DataFrame
     return source.mapInArrow(run, schema)
 
 
-def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Network:
+def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, places: int = PLACES, key: str = "doc_id", text: str = "text",
+          lang: str = "lang") -> Network:
     """Fit a network on about ``per_language`` documents of each language, chosen by a hash of the key.
 
-    Rows without text or language are passed over. Of more than 64 languages
-    the most frequent are learned.
+    Training reads windows of 64 bytes. They come from ``places`` places that a
+    hash draws from each whole text, so what is gathered stays small however
+    long the texts are. Rows without text or language are passed over.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MOST_LANGUAGES).collect()
+    sizes = labelled.groupBy(lang).count().collect()
     if not sizes:
         return Network.new([], np.random.default_rng(0))
     shares = F.create_map(*(F.lit(x) for r in sizes for x in (r[0], min(1.0, per_language / r[1]))))
     draw = F.pmod(F.xxhash64(F.lit(3), key), F.lit(1 << 30)) / float(1 << 30)
-    start = F.pmod(F.xxhash64(F.lit(4), key), F.greatest(F.length(text) - _EXCERPT, F.lit(1))) + 1
-    sample = labelled.where(draw < F.try_element_at(shares, F.col(lang))).select(
-        F.col(lang).alias("lang"), F.substring(text, start.cast("int"), F.lit(_EXCERPT)).alias("text"), F.col(key).alias("key"))
-    rows = sorted(sample.collect(), key=lambda r: (r.lang, str(r.key)))
+    width = 2 * WINDOW
+    last = F.greatest(F.length(text) - width, F.lit(0)) + 1
+    cut = F.transform(F.sequence(F.lit(1), F.lit(places)), lambda k: F.substring(text, (F.pmod(F.xxhash64(k, key), last) + 1).cast("int"), F.lit(width)))
+    sample = labelled.where(draw < F.try_element_at(shares, F.col(lang))).select(F.col(lang).alias("lang"), F.explode(cut).alias("text"))
+    rows = sorted(sample.collect())
     return fit([r.text.encode() for r in rows], [r.lang for r in rows])
 
 

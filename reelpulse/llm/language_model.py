@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.hashtables import HashTable, bucket_bits, run_folder, split_sorted, write_bucket
+from reelpulse.llm.hashtables import HashTable, bucket_bits, narrow, run_folder, split_sorted, write_bucket
 from reelpulse.llm.textbytes import Chunk, chunks, mix
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
@@ -114,7 +114,7 @@ _WORD_ROWS = "bucket int, hash binary, values binary, pairs_by_count binary"
 def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     """Count the whole column ``text`` and return the model; an empty table gives a model without words."""
     spark = texts.sparkSession
-    bits, folder = bucket_bits(spark), run_folder(spark, "language-model")
+    bits, folder = bucket_bits(texts, text), run_folder(spark, "language-model")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -133,10 +133,10 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
 
     pairs = texts.select(text).mapInArrow(count_pairs, _PAIR_ROWS)
     path = f"{folder}/partial"
-    pairs.groupBy("bucket").applyInPandas(_merge_pairs(folder, bits), "kind int, size long, " + _WORD_ROWS).write.parquet(path)
+    pairs.repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(_merge_pairs(folder, bits), "kind int, size long, " + _WORD_ROWS).write.parquet(path)
     merged = spark.read.parquet(path)
     pair_sizes = {r.bucket: r.size for r in merged.where("kind = 0").select("bucket", "size").collect()}
-    sizes = merged.where("kind = 1").groupBy("bucket").applyInPandas(
+    sizes = merged.where("kind = 1").repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(
         _merge_words(folder), "bucket int, size long, tokens long, distinct long, documents long, pairs array<long>, words array<long>").collect()
     pairs_of = [sum(r.pairs[k] for r in sizes) for k in range(5)]
     words_of = [sum(r.words[k] for r in sizes) for k in range(5)]
@@ -144,8 +144,8 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     often = words_of[4] - words_of[0] - words_of[1]
     spread = word_discounts[0] * words_of[0] + word_discounts[1] * words_of[1] + word_discounts[2] * often
     return LanguageModel(
-        pairs=HashTable(folder, "pairs", bits, pair_sizes, {"count": "<u4"}),
-        words=HashTable(folder, "words", bits, {r.bucket: r.size for r in sizes}, dict.fromkeys(_WORD_COLUMNS, "<i8")),
+        pairs=HashTable(folder, "pairs", bits, pair_sizes, ("count",)),
+        words=HashTable(folder, "words", bits, {r.bucket: r.size for r in sizes}, _WORD_COLUMNS),
         tokens=sum(r.tokens for r in sizes), distinct=sum(r.distinct for r in sizes),
         documents=sum(r.documents for r in sizes), pair_types=pairs_of[4], pair_discounts=_discounts(pairs_of[:4]),
         word_discounts=word_discounts, word_spread=spread / pairs_of[4] if pairs_of[4] else 1.0)
@@ -176,7 +176,7 @@ def _merge_pairs(folder: str, bits: int):
         counts = _array(group["count"], "<u4").astype(np.int64)
         unique, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         total = np.bincount(inverse, weights=counts).astype(np.int64)
-        write_bucket(folder, "pairs", bucket, {"hash": unique, "count": total.astype("<u4")})
+        write_bucket(folder, "pairs", bucket, {"hash": unique, "count": narrow(total)})
         contexts = contexts[at]
         tokens = unique ^ mix(contexts)
         words, inverse = np.unique(np.r_[tokens, contexts], return_inverse=True)
@@ -184,7 +184,7 @@ def _merge_pairs(folder: str, bits: int):
         values = np.stack([
             np.bincount(as_token, weights=total, minlength=len(words)), np.bincount(as_token, minlength=len(words)),
             *(np.bincount(as_context[which], minlength=len(words)) for which in (total == 1, total == 2, total > 2))],
-            axis=1).astype("<u4")
+            axis=1).astype("<i8")
         by_count = np.array([*((total == k).sum() for k in (1, 2, 3, 4)), len(total)], dtype="<i8")
         rows = [(0, len(unique), bucket, b"", b"", b"")]
         for k, (target, start, end) in enumerate(split_sorted(words, bits)):
@@ -199,9 +199,9 @@ def _merge_words(folder: str):
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         bucket = int(group.bucket.iloc[0])
         unique, inverse = np.unique(_array(group["hash"], "<u8"), return_inverse=True)
-        parts = _array(group["values"], "<u4").reshape(-1, len(_WORD_COLUMNS))
+        parts = _array(group["values"], "<i8").reshape(-1, len(_WORD_COLUMNS))
         values = [np.bincount(inverse, weights=parts[:, k], minlength=len(unique)).astype("<i8") for k in range(len(_WORD_COLUMNS))]
-        write_bucket(folder, "words", bucket, {"hash": unique, **dict(zip(_WORD_COLUMNS, values, strict=True))})
+        write_bucket(folder, "words", bucket, {"hash": unique, **{c: narrow(v) for c, v in zip(_WORD_COLUMNS, values, strict=True)}})
         count, before = values[:2]
         by_count = _array(group.pairs_by_count, "<i8").reshape(-1, 5).sum(axis=0)
         return pd.DataFrame({
@@ -218,7 +218,7 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for chunk in chunks(batch.column(1), 1 << 22):
+            for chunk in chunks(batch.column(1)):
                 tokens, starts = _tokens(chunk)
                 logs, counts = model.score(tokens, starts[:-1])
                 sums = [np.add.reduceat(x, starts[:-1]) for x in ((counts > 0).astype(np.int64), model.base_score(counts), logs)]

@@ -50,11 +50,15 @@ class WordTokenizer(dict):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self._added = {token: int(i).to_bytes(4, "little") for token, i in added.items()}
+        self._added_tokens = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         byte_of = {chr(b): b for b in shown}
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token != "<|endoftext|>"}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token not in added}
         self._encoding = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -67,6 +71,12 @@ class WordTokenizer(dict):
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        """Ids of a text; a token that the file adds to the vocabulary is one id wherever its name stands."""
+        if not self._added_tokens or not any(token in text for token in self._added):
+            return self._encode(text)
+        return b"".join(self._added.get(part) or self._encode(part) for part in self._added_tokens.split(text) if part)
+
+    def _encode(self, text: str) -> bytes:
         first, *rest = re.split(r" (?=\S)", text) if _WIDE_SPACE.search(text) else text.split(" ")
         return self._ids(first) + b"".join(map(self.__getitem__, rest))
 
@@ -140,7 +150,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
 def training_sequences(docs: DataFrame, placed: DataFrame, tokenizer: str | None = None,
                        key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return (sequence_id, input_ids) for the pieces that ``pack_documents`` placed; ids of ``docs`` must be distinct."""
+    """Return (sequence_id, input_ids) for the pieces that ``pack_documents`` placed.
+
+    ``docs`` are the same documents. An id may stand several times, as after mixing, if its text is the same each time.
+    """
     path = tokenizer or default_tokenizer()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,7 +162,7 @@ def training_sequences(docs: DataFrame, placed: DataFrame, tokenizer: str | None
                    for t, s, n in zip(batch[text], batch.start, batch.length, strict=True)]
             yield pd.DataFrame({"sequence_id": batch.sequence_id, "offset": batch.offset, "ids": ids})
 
-    found = docs.select(key, text).join(placed.select(key, "start", "length", "sequence_id", "offset"), key)
+    found = docs.select(key, text).dropDuplicates([key]).join(placed.select(key, "start", "length", "sequence_id", "offset"), key)
     parts = found.mapInPandas(pieces, "sequence_id long, offset long, ids array<int>")
     return parts.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")).select(
         "sequence_id", F.flatten("parts.ids").alias("input_ids"))

@@ -15,6 +15,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head iframe math noscript object script style svg template title".split())
 #: Elements that end an open element of the same kind.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
+#: Elements that can stand in a page's head; any other one, or text, ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _SCOPE = frozenset("article aside body div dl fieldset footer form header main nav ol section table ul".split())
 _WORD = re.compile(r"[a-z]+")
 
@@ -43,6 +45,10 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
+        elif tag == "br":
+            self._parts.append(" ")
+        if self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._open.pop()
         if tag in SELF_CLOSING:
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth][0] == tag:
@@ -77,6 +83,8 @@ class PageReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._open.pop()
         if not self._open[-1][2]:
             self._parts.append(data)
             if any(entry[0] == "a" for entry in self._open[-3:]):

@@ -46,16 +46,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") ->
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"))
-    bits, folder = bucket_bits(spark), run_folder(spark, "repeats")
+    bits, folder = bucket_bits(texts, "text"), run_folder(spark, "repeats")
 
     runs = texts.mapInArrow(_emit(lambda chunk: _named_runs(chunk, length, bits), bits), _PAIRS)
-    sizes = runs.groupBy("bucket").applyInPandas(_find_runs(folder), "bucket int, runs long, anchors long").collect()
-    repeated = HashTable(folder, "runs", bits, {r.bucket: r.runs for r in sizes}, {})
-    open_anchors = HashTable(folder, "anchors", bits, {r.bucket: r.anchors for r in sizes}, {})
+    sizes = runs.repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(_find_runs(folder), "bucket int, runs long, anchors long").collect()
+    repeated = HashTable(folder, "runs", bits, {r.bucket: r.runs for r in sizes})
+    open_anchors = HashTable(folder, "anchors", bits, {r.bucket: r.anchors for r in sizes})
 
     strings = texts.mapInArrow(_emit(lambda chunk: _open_strings(chunk, length, bits, open_anchors), bits), _PAIRS)
-    sizes = strings.groupBy("bucket").applyInPandas(_find_strings(folder), "bucket int, strings long").collect()
-    repeated_strings = HashTable(folder, "strings", bits, {r.bucket: r.strings for r in sizes}, {})
+    sizes = strings.repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(_find_strings(folder), "bucket int, strings long").collect()
+    repeated_strings = HashTable(folder, "strings", bits, {r.bucket: r.strings for r in sizes})
 
     columns = [c for c in docs.columns if c not in ("kept", "removed")]
     schema = T.StructType([*docs.select(*columns).schema.fields, T.StructField("kept", T.BinaryType()),

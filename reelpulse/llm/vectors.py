@@ -32,10 +32,12 @@ def integer_matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable_vectors(table: DataFrame, vector: str) -> DataFrame:
-    """The rows whose vectors can be compared. Of several dimensions the most frequent one counts."""
+    """The rows whose vectors can be compared. Vectors of different lengths can't, and are an error."""
     rows = table.where(usable(vector))
-    size = rows.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size(vector) == (size["size"] if size else 0))
+    shortest, longest = rows.agg(F.min(F.size(vector)), F.max(F.size(vector))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors of {shortest} and of {longest} components can't be compared")
+    return rows
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -139,9 +139,15 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     return manifest.select("path").repartition("path").mapInPandas(read, _RECORD)
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Return (page_id, payload_bytes, payload_digest, record_type, refers_to), with revisits joined to their responses."""
-    own = records.select("page_id", "record_type", "record_id", "refers_to_id", "payload_digest", F.octet_length("payload").cast("long").alias("size"))
+def resolve_revisits(records: DataFrame, folder: str) -> DataFrame:
+    """Return (page_id, payload_bytes, payload_digest, record_type, refers_to), with revisits joined to their responses.
+
+    The headers are first written to ``folder``. So archives are read once, and
+    Spark knows how large both sides of the join are.
+    """
+    records.select("page_id", "record_type", "record_id", "refers_to_id", "payload_digest",
+                   F.octet_length("payload").cast("long").alias("size")).write.parquet(f"{folder}/headers")
+    own = records.sparkSession.read.parquet(f"{folder}/headers")
     responses = own.where("record_type = 'response'")
     originals = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), F.col("size").alias("payload_bytes"))
     revisits = own.where("record_type = 'revisit'").join(originals, "refers_to_id", "left")
@@ -153,5 +159,4 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """Write all pages to archives in the shared folder, read them back and describe each page's record."""
     folder = run_folder(pages.sparkSession, "warc")
     records = read_archives(write_archives(pages, folder))
-    resolve_revisits(records).write.parquet(f"{folder}/records")
-    return pages.sparkSession.read.parquet(f"{folder}/records")
+    return resolve_revisits(records, folder)
