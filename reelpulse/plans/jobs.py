@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, affinity, approx, audits, cleaning, content, engagement, regional
+from ..operators import activity, affinity, approx, audits, cleaning, content, dashboard, engagement, playback, regional, subscriptions
 from ..sources.store import store_table
+from ..sources.tables import read_input
 from . import etl, report
 from .viewing import ViewingData
 
@@ -369,3 +370,36 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed movie, the ten other movies with the most viewers in common."""
     return affinity.co_watched_movies(ViewingData(spark, data_dir).summary)
+
+
+# Players and subscriptions
+def playback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing sessions per user: runs of player reports no more than 30 minutes apart."""
+    return playback.playback_sessions(read_input(spark, data_dir, "playback_events"))
+
+
+def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour: users watching, the most at the same moment, and when that was."""
+    return playback.peak_concurrent_viewers(playback_sessions(spark, data_dir))
+
+
+def title_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and tenth of its running time: how many viewers got that far."""
+    data = ViewingData(spark, data_dir)
+    return playback.title_drop_off(read_input(spark, data_dir, "playback_events"), data.movies, data.broadcast_movies)
+
+
+def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first start: the share of subscribers who still subscribe 0, 30, 60 and more days later."""
+    return subscriptions.subscriber_retention(read_input(spark, data_dir, "subscriptions"))
+
+
+def subscriber_churn_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber at the cut-off: viewing known by then and whether they have left two weeks later."""
+    return subscriptions.subscriber_churn_snapshot(*(read_input(spark, data_dir, name) for name in ("subscriptions", "watch_logs")))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, viewers and minutes for every filter by date, country, age group and genre."""
+    data = ViewingData(spark, data_dir)
+    return dashboard.dashboard_cube(data.summary, data.users)

@@ -19,7 +19,13 @@ MOVIES = _schema(("movie_id", StringType()), ("title", StringType()), ("genre",
 USERS = _schema(("user_id", StringType()), ("name", StringType()), ("signup_date", TimestampNTZType()),
                 ("country", StringType()), ("age_group", StringType()))
 
-INPUTS = {"watch_logs": WATCH_LOGS, "movies": MOVIES, "users": USERS}
+PLAYBACK_EVENTS = _schema(("user_id", StringType()), ("movie_id", StringType()), ("device", StringType()), ("event", StringType()),
+                          ("position", DoubleType()), ("timestamp", TimestampNTZType()))
+
+SUBSCRIPTIONS = _schema(("subscription_id", StringType()), ("user_id", StringType()), ("plan", StringType()),
+                        ("started_at", TimestampNTZType()), ("cancelled_at", TimestampNTZType()), ("ended_at", TimestampNTZType()))
+
+INPUTS = {"watch_logs": WATCH_LOGS, "movies": MOVIES, "users": USERS, "playback_events": PLAYBACK_EVENTS, "subscriptions": SUBSCRIPTIONS}
 
 CLEAN_VIEWS = _schema(("user_id", StringType()), ("movie_id", StringType()), ("watch_time", DoubleType()),
                       ("device", StringType()), ("timestamp", TimestampNTZType()))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("watch_logs", "movies", "users")
+TABLES = ("watch_logs", "movies", "users", "playback_events", "subscriptions")
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
