@@ -29,8 +29,8 @@ def weekly_stickiness(avg_dau: DataFrame, wau: DataFrame) -> DataFrame:
     return weekly_ratio(avg_dau.join(wau, ["year", "week"], "inner"))
 
 
-def weekly_activity(views: DataFrame) -> DataFrame:
-    """Daily and weekly active users per ISO week, from one pass over the views.
+def daily_viewers(views: DataFrame) -> DataFrame:
+    """Per date: its distinct viewers (``users``), and those of them not yet seen in its ISO week (``new_users``).
 
     A viewer counts for a week on the first active date in it, so the weekly
     count is a sum over dates, like the daily one.
@@ -39,7 +39,18 @@ def weekly_activity(views: DataFrame) -> DataFrame:
     first_in_week = F.coalesce(F.trunc(F.lag("date").over(by_user), "week") < F.trunc("date", "week"), F.lit(True))
     return (timed_views(views).select("user_id", calendar_date("timestamp").alias("date")).distinct()
             .withColumn("first_in_week", first_in_week)
-            .groupBy("date").agg(F.count(F.lit(1)).alias("users"), F.count_if("first_in_week").alias("new_users"))
+            .groupBy("date").agg(F.count(F.lit(1)).alias("users"), F.count_if("first_in_week").alias("new_users")))
+
+
+def active_users(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables of daily and weekly active users, from ``daily_viewers``."""
+    weeks = days.groupBy(iso_year("date").alias("year"), iso_week("date").alias("week")).agg(F.sum("new_users").alias("weekly_active_users"))
+    return days.select("date", F.col("users").alias("daily_active_users")), weeks
+
+
+def weekly_activity(views: DataFrame) -> DataFrame:
+    """Daily and weekly active users per ISO week, from one pass over the views."""
+    return (daily_viewers(views)
             .groupBy(iso_year("date").alias("year"), iso_week("date").alias("week"))
             .agg(F.avg("users").alias("avg_dau"), F.sum("users").alias("user_days"), F.count(F.lit(1)).alias("days"),
                  F.sum("new_users").alias("weekly_active_users")))
@@ -76,20 +87,27 @@ def views_by_weekday_and_hour(views: DataFrame) -> DataFrame:
 
 def hourly_views(views: DataFrame) -> DataFrame:
     """Views per hour of day; idle hours have no row."""
-    return views_by_weekday_and_hour(views).groupBy("hour").agg(F.sum("views").alias("views"))
+    return hourly_of_times(views_by_weekday_and_hour(views))
 
 
-def weekday_counts(views: DataFrame) -> DataFrame:
-    """One row with a view count for each weekday, Monday first."""
-    return views_by_weekday_and_hour(views).agg(*[
-        F.coalesce(F.sum(F.when(F.col("weekday") == i, F.col("views"))), F.lit(0).cast("long")).alias(f"d{i}") for i in range(7)])
+def hourly_of_times(times: DataFrame) -> DataFrame:
+    """``hourly_views`` from the rows of ``views_by_weekday_and_hour``."""
+    return times.groupBy("hour").agg(F.sum("views").alias("views"))
 
 
 def weekday_views(views: DataFrame) -> DataFrame:
     """Always seven rows: weekday 0 (Monday) to 6, its full name, and its views (0 when none)."""
+    return weekdays_of_times(views_by_weekday_and_hour(views))
+
+
+def weekdays_of_times(times: DataFrame) -> DataFrame:
+    """``weekday_views`` from the rows of ``views_by_weekday_and_hour``."""
+    counts = times.agg(*[
+        F.coalesce(F.sum(F.when(F.col("weekday") == i, F.col("views"))), F.lit(0).cast("long")).alias(f"d{i}") for i in range(7)])
+
     rows = F.array(*[F.struct(F.lit(i).alias("weekday"), F.lit(name).alias("day_name"), F.col(f"d{i}").alias("views"))
                      for i, name in enumerate(WEEKDAY_NAMES)])
-    return weekday_counts(views).select(F.inline(rows))
+    return counts.select(F.inline(rows))
 
 
 def peak_hour(hourly: DataFrame) -> DataFrame:
@@ -102,18 +120,12 @@ def peak_weekday(weekdays: DataFrame) -> DataFrame:
     return weekdays.orderBy(F.desc("views"), F.asc("weekday")).limit(1)
 
 
-def activity_stats(averages: DataFrame, hourly: DataFrame, views: DataFrame) -> DataFrame:
-    """Activity report section as one row, with the weekday pattern as a name-to-views map."""
-    peak = peak_hour(hourly).select("hour").scalar()
-    pattern = F.create_map(*[c for i, name in enumerate(WEEKDAY_NAMES) for c in (F.lit(name), F.col(f"d{i}"))])
-    weekdays = weekday_counts(views).select(pattern.alias("daily_pattern")).scalar()
-    return averages.select("avg_dau", "avg_wau", "stickiness", peak.cast("int").alias("peak_hour"),
-                           weekdays.alias("daily_pattern"))
-
+def activity_stats(averages: DataFrame, times: DataFrame) -> DataFrame:
+    """Activity report section as one row, with the weekday pattern as a name-to-views map.
 
-def activity_stats_of_views(averages: DataFrame, views: DataFrame) -> DataFrame:
-    """The row of ``activity_stats``, with the peak hour and the weekday pattern from one pass over the views."""
-    hours = views_by_weekday_and_hour(views).groupBy("hour").agg(
+    ``times`` are the rows of ``views_by_weekday_and_hour``.
+    """
+    hours = times.groupBy("hour").agg(
         F.sum("views").alias("views"), *[F.sum(F.when(F.col("weekday") == i, F.col("views"))).alias(f"d{i}") for i in range(7)])
     pattern = F.create_map(*[c for i, name in enumerate(WEEKDAY_NAMES)
                              for c in (F.lit(name), F.coalesce(F.sum(f"d{i}"), F.lit(0).cast("long")))])

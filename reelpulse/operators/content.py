@@ -91,6 +91,33 @@ def content_stats(popularity: DataFrame, completion: DataFrame, minutes: DataFra
     return by_views.unionByName(by_completion).unionByName(by_minutes)
 
 
+def _title_totals() -> list[Column]:
+    return [F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("minutes"),
+            F.sum("watch_completion").alias("completion"), F.count("watch_completion").alias("completed")]
+
+
+def totals_by_title_and_time(summary: DataFrame) -> DataFrame:
+    """One pass over the views for all that the report says of titles and of viewing times.
+
+    Rows with ``of_title`` hold a title's views, minutes and summed completion;
+    the others hold the views of a weekday (Monday is 0) and hour.
+    """
+    rows = summary.select("movie_id", "title", "genre", F.weekday(calendar_date("timestamp")).alias("weekday"),
+                          F.hour("timestamp").cast("int").alias("hour"), "watch_time", "watch_completion")
+    title, time = ["movie_id", "title", "genre"], ["weekday", "hour"]
+    return rows.groupingSets([title, time], *title, *time).agg((F.grouping("hour") == 1).alias("of_title"), *_title_totals())
+
+
+def metrics_of_titles(titles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``genre_popularity``, ``genre_completion`` and ``movie_watch_time`` from totals per title."""
+    genres = titles.groupBy("genre").agg(*(F.sum(c).alias(c) for c in ("views", "completion", "completed")))
+    share = 100.0 * F.col("views") / F.sum("views").over(Window.partitionBy())
+    popularity = genres.select("genre", F.col("views").alias("watch_count"), share.alias("pct")).filter("genre IS NOT NULL")
+    completion = genres.filter("genre IS NOT NULL").select("genre", F.try_divide("completion", "completed").alias("watch_completion"), "views")
+    minutes = titles.filter("movie_id IS NOT NULL AND title IS NOT NULL").select("movie_id", "title", F.col("minutes").alias("watch_time"), "views")
+    return popularity, completion, minutes
+
+
 def content_stats_of_views(summary: DataFrame, k: int = 5) -> DataFrame:
     """The rows of ``content_stats``, from one pass over the per-view table.
 
@@ -98,9 +125,7 @@ def content_stats_of_views(summary: DataFrame, k: int = 5) -> DataFrame:
     per movie, and each metric ranks its own rows: highest value first, nulls
     last, ties by key.
     """
-    titles = summary.groupBy("movie_id", "title", "genre").agg(
-        F.count(F.lit(1)).alias("views"), F.sum("watch_time").alias("minutes"),
-        F.sum("watch_completion").alias("completion"), F.count("watch_completion").alias("completed"))
+    titles = summary.groupBy("movie_id", "title", "genre").agg(*_title_totals())
     totals = ["views", "minutes", "completion", "completed"]
     genre = F.struct(F.lit(True).alias("is_genre"), F.col("genre").alias("key"), F.col("genre").alias("label"), *totals)
     movie = F.struct(F.lit(False).alias("is_genre"), F.col("movie_id").alias("key"), F.col("title").alias("label"), *totals)

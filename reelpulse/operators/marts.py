@@ -57,7 +57,12 @@ def user_engagement(views: DataFrame, users: DataFrame, as_of: _dt.datetime | st
     (with null profile columns). ``include_inactive`` adds every profiled
     user without a view, with 0 minutes and 0 views.
     """
-    totals = per_user_totals(views)
+    return engagement_of_totals(per_user_totals(views), users, as_of, include_inactive)
+
+
+def engagement_of_totals(totals: DataFrame, users: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF,
+                         include_inactive: bool = False) -> DataFrame:
+    """``user_engagement`` from rows (user_id, watch_time, watch_count), one per user."""
     profile = users.select("user_id", "name", "country", "age_group", "signup_date")
     if include_inactive:
         joined = (totals.join(profile, "user_id", "full")
@@ -85,11 +90,19 @@ def genre_trends(summary: DataFrame, users: DataFrame) -> DataFrame:
     the shuffle toward the profiles carries one row per pair, not per view;
     the share is a window over the tiny (country, genre) aggregate.
     """
-    per_user_genre = (summary.filter(F.col("genre").isNotNull())
-                      .groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("views")))
-    counts = (per_user_genre.join(users.select("user_id", "country"), "user_id")
+    return trends_of_viewers(viewer_genres(summary), users)
+
+
+def viewer_genres(summary: DataFrame) -> DataFrame:
+    """Minutes and views per user and genre, null genres included: what the per-user and per-country tables start from."""
+    return summary.groupBy("user_id", "genre").agg(F.sum("watch_time").alias("watch_time"), F.count(F.lit(1)).alias("watch_count"))
+
+
+def trends_of_viewers(viewers: DataFrame, users: DataFrame) -> DataFrame:
+    """``genre_trends`` from the rows of ``viewer_genres``."""
+    counts = (viewers.filter(F.col("genre").isNotNull()).select("user_id", "genre", "watch_count").join(users.select("user_id", "country"), "user_id")
               .filter(F.col("country").isNotNull())
-              .groupBy("country", "genre").agg(F.sum("views").alias("watch_count")))
+              .groupBy("country", "genre").agg(F.sum("watch_count").alias("watch_count")))
     total = F.sum("watch_count").over(Window.partitionBy("country"))
     return counts.select("country", "genre", "watch_count",
                          (F.col("watch_count") / total).alias("popularity_score"))
@@ -113,11 +126,6 @@ def weekly_active_users(views: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("weekly_active_users")))
 
 
-def views_with_profile(summary: DataFrame, users: DataFrame) -> DataFrame:
-    """Per-view rows with the viewer's country and age group (null without a profile)."""
-    return summary.join(users.select("user_id", "country", "age_group"), "user_id", "left")
-
-
 WATCH_SUMMARY_CTE = r"""
 watch_summary AS (
   SELECT v.user_id, v.movie_id, m.title, m.genre, v.watch_time, m.duration,

@@ -1,9 +1,10 @@
 """The batch job: read the raw inputs, clean them, build and replace the five reporting tables.
 
-``watch_summary`` is built from the raw inputs and stored first; the other
-four tables are then built from the stored summary, which holds every
-cleaned view with just the columns they need. That cuts the lineage after
-the one join, and the raw log is scanned once per run.
+``watch_summary`` is built from the raw inputs and stored first, so the raw log
+is scanned once. Two passes over the stored summary give the other four tables:
+minutes and views per user and genre, from which the per-user and the
+per-country table follow, and viewers per date, which give the daily and weekly
+active users. The five tables are then released together.
 """
 
 from __future__ import annotations
@@ -12,25 +13,27 @@ import datetime as _dt
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from .. import schemas
 from ..config import DEFAULT_AS_OF
 from ..functions import calendar_date
-from ..operators import marts
+from ..operators import activity, marts
 from ..operators.cleaning import CLEAN_USERS_CTE
 from ..operators.sqltext import with_ctes
 from ..session import table_path
 from ..sources.csv import read_csv_table, write_csv
-from ..sources.store import read_table, read_version, write_folder, write_table
-from ..sources.tables import Inputs
+from ..sources.releases import ReleaseWriter, read_release, releases
+from ..sources.store import read_version, store_table, write_folder, write_table
+from ..sources.tables import Inputs, load_inputs
 from .viewing import ViewingData
 
 log = logging.getLogger("reelpulse")
@@ -39,34 +42,41 @@ MART_NAMES = tuple(schemas.MARTS)
 
 
 def build_marts(spark: SparkSession, data_dir: str | None, store: str | None = None,
-                as_of: _dt.datetime | str = DEFAULT_AS_OF, inputs: Inputs | None = None) -> dict[str, DataFrame]:
-    """Store new versions of the five reporting tables under ``store``; return them as stored.
+                as_of: _dt.datetime | str = DEFAULT_AS_OF, inputs: Inputs | None = None,
+                writer: ReleaseWriter | None = None) -> dict[str, DataFrame]:
+    """Store the five reporting tables under ``store`` and release them together; return them as stored.
 
     ``inputs`` takes the place of the Parquet tables in ``data_dir``.
     """
     try:
-        data = ViewingData(spark, data_dir, as_of, inputs)
-        raw = {"watch_logs": data.inputs.watch_logs, "movies": data.inputs.movies, "users": data.inputs.users}
-        for name, rows in _concurrently({name: df.count for name, df in raw.items()}).items():
-            log.info("read %s: %d rows", name, rows)
-        written = {"watch_summary": write_table(data.summary, table_path(spark, "watch_summary", store),
-                                                "watch_summary")}
+        source = inputs or load_inputs(spark, data_dir)
+        read = Observation("watch_logs")
+        data = ViewingData(spark, None, as_of, replace(source, watch_logs=source.watch_logs.observe(read, F.count(F.lit(1)).alias("rows"))))
+        written = {"watch_summary": write_table(data.summary, table_path(spark, "watch_summary", store), "watch_summary")}
+        log.info("read watch_logs: %d rows", read.get["rows"])
         summary = read_version(spark, written["watch_summary"], schemas.WATCH_SUMMARY)
-        views = summary.select("user_id", "movie_id", "watch_time", "device", "timestamp")
+        # Not released: what the next two tables start from.
+        viewers = store_table(spark, marts.viewer_genres(summary), "viewer_genres", store)
+        totals = viewers.groupBy("user_id").agg(*(F.sum(c).alias(c) for c in ("watch_time", "watch_count")))
+        days = activity.daily_viewers(summary).persist(StorageLevel.MEMORY_AND_DISK)
         # Two tables join the deduplicated profiles: build them once, before the concurrent writes.
         users = data.users.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            users.count()
+            for name, rows in _concurrently({"movies": source.movies.count, "users": source.users.count, "profiles": users.count, "days": days.count}).items():
+                log.info("read %s: %d rows", name, rows)
+            dau, wau = activity.active_users(days)
             derived = {
-                "user_engagement": marts.user_engagement(views, users, as_of),
-                "genre_trends": marts.genre_trends(summary, users),
-                "daily_active_users": marts.daily_active_users(views),
-                "weekly_active_users": marts.weekly_active_users(views),
+                "user_engagement": marts.engagement_of_totals(totals, users, as_of),
+                "genre_trends": marts.trends_of_viewers(viewers, users),
+                "daily_active_users": dau,
+                "weekly_active_users": wau,
             }
             written.update(_concurrently({name: partial(write_table, df, table_path(spark, name, store), name)
                                           for name, df in derived.items()}))
         finally:
             users.unpersist()
+            days.unpersist()
+        (writer or ReleaseWriter(spark, store)).publish(written, as_of)
         return {name: read_version(spark, written[name], schema) for name, schema in schemas.MARTS.items()}
     except Exception:
         log.exception("reporting tables refresh failed")
@@ -85,9 +95,25 @@ def _concurrently(actions: dict[str, Callable[[], object]]) -> dict[str, object]
         return {name: future.result() for name, future in futures.items()}
 
 
-def stored_marts(spark: SparkSession, store: str | None = None) -> dict[str, DataFrame]:
-    """The five stored reporting tables, read with their declared schemas."""
-    return {name: read_table(spark, table_path(spark, name, store), schema) for name, schema in schemas.MARTS.items()}
+def stored_marts(spark: SparkSession, store: str | None = None, as_of: _dt.datetime | str | None = None) -> dict[str, DataFrame]:
+    """The five reporting tables released for ``as_of``, by default the latest reporting day."""
+    return read_release(spark, schemas.MARTS, store, as_of)
+
+
+def refresh_days(spark: SparkSession, inputs: Mapping[_dt.datetime, Inputs], keep: int = 2, store: str | None = None) -> DataFrame:
+    """Refresh and release the reporting tables for each day, earliest first, and keep the latest ``keep`` of these days.
+
+    Returns (as_of, table_name, row_count, latest) of every table that can still be read; ``latest`` marks the
+    release that readers get unless they name a day.
+    """
+    writer = ReleaseWriter(spark, store)
+    for day in sorted(inputs):
+        build_marts(spark, None, store, day, inputs[day], writer)
+    writer.keep_latest(keep)
+    days = list(releases(spark, store))
+    parts = [mart_row_counts(stored_marts(spark, store, day)).select(
+        F.lit(day).alias("as_of"), "table_name", "row_count", F.lit(day == days[-1]).alias("latest")) for day in days]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def mart_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -208,7 +208,7 @@ def peak_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity section of the report as one row, with the weekday pattern as a map."""
     data = ViewingData(spark, data_dir)
-    return activity.activity_stats_of_views(data.averages, data.views)
+    return activity.activity_stats(data.averages, activity.views_by_weekday_and_hour(data.views))
 
 
 def rolling_seven_day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ aggregates and written as a single row.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,19 +39,23 @@ class ReportInputs:
         self.trends = tables["genre_trends"]
         self.dau = tables["daily_active_users"]
         self.wau = tables["weekly_active_users"]
-        self.popularity = content.genre_popularity(self.summary)
-        self.completion = content.genre_completion(self.summary)
-        self.minutes = content.movie_watch_time(self.summary)
+        self.totals = content.totals_by_title_and_time(self.summary)
+        self.popularity, self.completion, self.minutes = content.metrics_of_titles(self.totals.filter("of_title"))
+        self.times = self.totals.filter("NOT of_title AND hour IS NOT NULL").select("weekday", "hour", "views")
         self.stickiness = activity.weekly_stickiness(activity.avg_dau_per_week(self.dau), self.wau)
         self.averages = activity.activity_averages(self.dau, self.wau, self.stickiness)
-        self.hourly = activity.hourly_views(self.summary)
-        self.weekdays = activity.weekday_counts(self.summary)
+        self.hourly = activity.hourly_of_times(self.times)
         self.top_genre = regional.top_genre_by_country(self.trends)
 
-    def shared(self) -> list[DataFrame]:
-        """The frames both the JSON document and the long-form rows are built from."""
-        return [self.popularity, self.completion, self.minutes, self.stickiness, self.hourly,
-                self.weekdays, self.top_genre]
+    @contextmanager
+    def kept(self) -> Iterator[None]:
+        """Keep the totals that several metrics start from (a row per title and per hour of the week) while writing."""
+        frames = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (self.totals, self.stickiness, self.top_genre)]
+        try:
+            yield
+        finally:
+            for df in frames:
+                df.unpersist()
 
 
 def _long(section: str, df: DataFrame, metric: Column, key: Column, num: Column | None, text: Column | None):
@@ -65,12 +71,12 @@ def report_rows(r: ReportInputs) -> DataFrame:
     con = _long("content_stats", content.content_stats(r.popularity, r.completion, r.minutes), F.col("metric"),
                 F.col("key"), F.col("value"),
                 F.when(F.col("metric") == "top_content", F.col("label")))
-    stats = activity.activity_stats(r.averages, r.hourly, r.summary)
+    stats = activity.activity_stats(r.averages, r.times)
     scalars = stats.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
         for m in ("avg_dau", "avg_wau", "stickiness", "peak_hour")])))
     act = _long("activity_stats", scalars, F.col("metric"), F.lit(None), F.col("value"), None)
-    pattern = activity.weekday_views(r.summary)
+    pattern = activity.weekdays_of_times(r.times)
     act_days = _long("activity_stats", pattern, F.lit("daily_pattern"), F.col("day_name"), F.col("views"), None)
     reg = _long("genre_country_stats", regional.genre_country_stats(r.top_genre), F.col("metric"), F.col("key"),
                 None, F.col("value"))
@@ -95,7 +101,7 @@ def report_document(r: ReportInputs) -> DataFrame:
     shared = F.count(F.lit(1)).over(Window.partitionBy("title")) > 1
     movies5 = movies5.withColumn("label", F.when(shared, F.concat("title", F.lit(" ("), "movie_id", F.lit(")")))
                                  .otherwise(F.col("title")))
-    stats = activity.activity_stats(r.averages, r.hourly, r.summary)
+    stats = activity.activity_stats(r.averages, r.times)
     by_genre = regional.countries_by_top_genre(r.top_genre)
     return stats.select(
         F.struct(_as_map(dist, F.col("engagement_level"), F.col("users")).alias("engagement_distribution"),
@@ -120,18 +126,12 @@ def write_report(document: DataFrame, path: str) -> None:
 def run_analysis(spark: SparkSession, store: str | None = None, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the JSON report and its long-form rows from the stored reporting tables; return the rows.
 
-    ``tables`` names the versions to read; by default the newest ones are.
-    The per-genre, per-movie, per-hour and per-country aggregates feed both
-    outputs, so they are kept (memory, then disk) while the two are written.
+    ``tables`` are the tables to read; by default those of the latest reporting day.
     """
     inputs = ReportInputs(tables or stored_marts(spark, store))
-    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in inputs.shared()]
-    try:
+    with inputs.kept():
         write_report(report_document(inputs), new_version(table_path(spark, "analysis_report", store)))
         rows = write_table(report_rows(inputs), table_path(spark, "analysis_report_rows", store), "analysis_report_rows")
-    finally:
-        for df in kept:
-            df.unpersist()
     return read_version(spark, rows, schemas.REPORT_ROWS)
 
 
@@ -186,7 +186,9 @@ def summary_rows(r: ReportInputs) -> DataFrame:
 def executive_summary(spark: SparkSession, data_dir: str, store: str | None = None,
                       as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the reporting tables, store the executive summary of them and return it."""
-    return store_table(spark, summary_rows(ReportInputs(build_marts(spark, data_dir, store, as_of))), "executive_summary", store)
+    inputs = ReportInputs(build_marts(spark, data_dir, store, as_of))
+    with inputs.kept():
+        return store_table(spark, summary_rows(inputs), "executive_summary", store)
 
 
 _ACTIVITY_SECTION_CTES = (activity.AVG_DAU_PER_WEEK_CTE, activity.WEEKLY_STICKINESS_CTE, activity.ACTIVITY_AVERAGES_CTE,

@@ -54,12 +54,16 @@ def write_folder(df: DataFrame, path: str, name: str, partition_by: list[str] |
     log.info("wrote %s: %d rows to %s", name, int(observation.get["rows"]), path)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the table at ``path``, which may hold wildcards."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().toString() for status in found or ()]
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """Folder of the newest complete version of the table at ``path``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "*", "_SUCCESS"))
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    versions = [status.getPath().getParent().toString() for status in found or ()]
+    versions = complete_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no stored table at {path}")
     return max(versions, key=posixpath.basename)
