@@ -170,7 +170,8 @@ def daily_partition_append(spark: SparkSession, data_dir: str, dates: Iterable[_
     summary = ViewingData(spark, data_dir).summary.withColumn("date", calendar_date("timestamp"))
     path = table_path(spark, DATED_SUMMARY, store)
     if dates is None:
-        write_folder(summary.repartition("date", F.pmod(F.xxhash64("user_id"), F.lit(8))), path, DATED_SUMMARY, partition_by=["date"])
+        # Rebalancing puts a date's rows together, and splits dates too large for one task.
+        write_folder(summary.hint("rebalance", "date"), path, DATED_SUMMARY, partition_by=["date"])
     else:
         for day in dict.fromkeys(dates):
             keep = F.col("date").isNull() if day is None else F.col("date") == F.lit(day)

@@ -40,14 +40,23 @@ def _strict_cast(text: Column, name: str, dtype: DataType) -> Column:
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed).cast(dtype)
 
 
+def has_fields_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field holds a line break: the line on which it starts has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,
-                       null_tokens: Iterable[str] = CSV_NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+                       null_tokens: Iterable[str] = CSV_NULL_TOKENS, multi_line: bool | None = None) -> DataFrame:
     """Read headered CSV at ``path`` into ``schema``, binding columns by header name.
 
     A missing file or a missing column raises at once; every token in
     ``null_tokens`` becomes null in every column. ``multi_line`` allows quoted
-    fields that span lines.
+    fields that span lines; each file is then one task. By default the lines are
+    looked through first, and files without such fields are split.
     """
+    if multi_line is None:
+        multi_line = has_fields_over_lines(spark, path)
     raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
            .option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST").csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

@@ -74,3 +74,19 @@ def test_export_round_trip_keeps_infinities_nulls_and_text(spark, scratch):
     write_csv(df, path)
     back = read_csv_table(spark, path, schemas.USER_ENGAGEMENT)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, rows), key=lambda r: r[0])
+
+
+def test_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
+    path = str(tmp_path / "users.csv")
+    rows = [(f"U{i}", 'a "quoted", name', None, "UK", "55+") for i in range(20_000)]
+    write_csv(spark.createDataFrame(rows, schemas.USERS).coalesce(1), path)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        split = read_csv_by_header(spark, path, schemas.USERS)
+        assert split.rdd.getNumPartitions() > 4 and {r.name for r in split.select("name").distinct().collect()} == {'a "quoted", name'}
+        write_csv(spark.createDataFrame([*rows, ("U", "two\nlines", None, "UK", "55+")], schemas.USERS).coalesce(1), path)
+        whole = read_csv_by_header(spark, path, schemas.USERS)
+        assert whole.count() == 20_001 and whole.where("name = 'two\\nlines'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)

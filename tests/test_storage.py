@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from reelpulse.functions.columns import parse_duration
 from reelpulse.operators import audits
 from reelpulse.plans import etl, jobs, report
 from reelpulse.session import table_path
+from reelpulse.sources import releases
 from reelpulse.sources.store import latest_version, read_table, read_version, write_table
+from reelpulse.sources.tables import load_inputs
 
 T = dt.datetime
 
@@ -99,6 +102,31 @@ def test_overlapping_refreshes_and_open_results(spark, sf001, tmp_path):
     assert rows.count() > 0
 
 
+def test_readers_see_one_release_at_a_time(spark, folders, monkeypatch):
+    data, store = folders
+    _write_inputs(spark, data, LOGS)
+    first, second, third = (T(2027, 1, day) for day in (7, 8, 9))
+    whole = load_inputs(spark, data)
+    days = {day: replace(whole, watch_logs=whole.watch_logs.limit(n)) for n, day in enumerate((first, second, third), 1)}
+    rows = etl.refresh_days(spark, days, keep=2, store=store).collect()
+    assert {(r.as_of, r.row_count, r.latest) for r in rows if r.table_name == "watch_summary"} == {(second, 2, False), (third, 3, True)}
+    with pytest.raises(FileNotFoundError, match="2027-01-07"):
+        etl.stored_marts(spark, store, first)
+    assert etl.stored_marts(spark, store, second)["watch_summary"].count() == 2
+
+    etl.build_marts(spark, data, store, second)  # again, now with all views: replaces the day's release
+    assert [etl.stored_marts(spark, store, day)["watch_summary"].count() for day in (second, None)] == [3, 3]
+    assert list(releases.releases(spark, store)) == [second, third]
+
+    def stopped(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(releases, "publish", stopped)
+    with pytest.raises(OSError, match="stopped"):
+        etl.build_marts(spark, data, store, third, replace(whole, watch_logs=whole.watch_logs.limit(1)))
+    assert etl.stored_marts(spark, store)["watch_summary"].count() == 3
+
+
 def test_a_stopped_write_leaves_the_stored_table(spark, tmp_path):
     path = str(tmp_path / "numbers")
     write_table(spark.range(5), path)
