@@ -188,7 +188,7 @@ def _merge_pairs(folder: str, bits: int):
         by_count = np.array([*((total == k).sum() for k in (1, 2, 3, 4)), len(total)], dtype="<i8")
         rows = [(0, len(unique), bucket, b"", b"", b"")]
         for k, (target, start, end) in enumerate(split_sorted(words, bits)):
-            rows.append((1, end - start, target, words[start:end].tobytes(), values[start:end].tobytes(),
+            rows.append((1, end - start, target, words[start:end].tobytes(), narrow(values[start:end]).tobytes(),
                          by_count.tobytes() if k == 0 else b""))
         return pd.DataFrame(rows, columns=["kind", "size", "bucket", "hash", "values", "pairs_by_count"])
 
@@ -199,7 +199,8 @@ def _merge_words(folder: str):
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         bucket = int(group.bucket.iloc[0])
         unique, inverse = np.unique(_array(group["hash"], "<u8"), return_inverse=True)
-        parts = _array(group["values"], "<i8").reshape(-1, len(_WORD_COLUMNS))
+        widths = [len(v) // (len(h) // 8 * len(_WORD_COLUMNS)) for h, v in zip(group["hash"], group["values"], strict=True)]
+        parts = np.concatenate([np.frombuffer(v, f"<u{w}") for v, w in zip(group["values"], widths, strict=True)]).reshape(-1, len(_WORD_COLUMNS))
         values = [np.bincount(inverse, weights=parts[:, k], minlength=len(unique)).astype("<i8") for k in range(len(_WORD_COLUMNS))]
         write_bucket(folder, "words", bucket, {"hash": unique, **{c: narrow(v) for c, v in zip(_WORD_COLUMNS, values, strict=True)}})
         count, before = values[:2]
