@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm.cells import whole_cells
@@ -80,13 +80,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     groups = connected_components(spark.read.parquet(*links))
     for level in range(LEVELS):
         open_nodes = _undecided(nodes, groups)
-        last = level == LEVELS - 1
-        small = open_nodes if last else open_nodes.where(F.col("members") <= LEAF)
-        _compared(small, sketches, folder).write.parquet(f"{folder}/links-{level + 1}")
+        _compared(open_nodes.where(F.col("members") <= LEAF), sketches, folder).write.parquet(f"{folder}/links-{level + 1}")
         links.append(f"{folder}/links-{level + 1}")
-        if last:
+        large = open_nodes.where(F.col("members") > LEAF)
+        if level == LEVELS - 1:
+            _compared_in_blocks(large, sketches, folder).write.parquet(f"{folder}/links-{level + 2}")
+            links.append(f"{folder}/links-{level + 2}")
             break
-        large = open_nodes.where(F.col("members") > LEAF).join(first.select("doc", "tokens"), "doc")
+        large = large.join(first.select("doc", "tokens"), "doc")
         branches = [F.xxhash64("path", F.lit(k), F.get("tokens", (2 * F.col("tree") + 2 * level + 2 + k) % _FUNCTIONS)) for k in (0, 1)]
         _shared(large.select("doc", "tree", F.explode(F.array(*branches)).alias("path"))).write.parquet(f"{folder}/nodes-{level}")
         nodes = spark.read.parquet(f"{folder}/nodes-{level}")
@@ -139,38 +140,68 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
 
 
 def _compared(nodes: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
-    """Links (a, b) that join the groups within each node.
+    """Links (a, b) that join the groups within each node of up to LEAF documents."""
 
-    A node of up to LEAF documents is one cell. A larger one is split into blocks of half
-    that size, and every two blocks meet in a cell.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, members in _cells(batches):
+            yield _links(members, folder)
+
+    return _by_cell(nodes, sketches, F.col("path")).mapInArrow(compare, "a long, b long").distinct()
+
+
+def _compared_in_blocks(nodes: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) that join the groups within each larger node.
+
+    A node is split into blocks of half of LEAF. Each block's list of members is
+    written to the shared folder once, and a row for every two blocks names the
+    lists to compare, so members aren't copied for each comparison.
     """
-    blocks = F.when(F.col("members") <= LEAF, 1).otherwise(F.ceil(2 * F.col("members") / LEAF))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
-    others = F.when(F.col("blocks") == 1, F.array("own")).otherwise(
-        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own")))
-    members = nodes.withColumn("blocks", blocks.cast("long")).withColumn("own", own).select("*", F.explode(others).alias("other"))
-    cell = F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other"))
-    members = members.select(cell.alias("cell"), "doc", "group").join(sketches.select("doc", "size", "file", "start"), "doc")
+    spark, lists = nodes.sparkSession, f"{folder}/blocks"
+    block = F.xxhash64("path", F.pmod(F.xxhash64("doc"), F.ceil(2 * F.col("members") / LEAF)))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, members in _cells(batches):
+            write_bucket(lists, "members", block, {"places": members[1:]})
+            yield pa.RecordBatch.from_arrays([pa.array(members[0, :1]), pa.array([block])], names=["path", "block"])
+
+    _by_cell(nodes, sketches, block).mapInArrow(write, "path long, block long").write.parquet(f"{folder}/block-names")
+    blocks = spark.read.parquet(f"{folder}/block-names")
+    pairs = blocks.join(blocks.select("path", F.col("block").alias("other")), "path").where("block < other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_cells(batches):
-            column = {name: table.column(name).to_numpy() for name in table.schema.names}
-            bounds = np.r_[np.flatnonzero(np.r_[True, column["cell"][1:] != column["cell"][:-1]]), len(table)]
-            a, b = [], []
-            for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                group = column["group"][low:high]
-                if (group == group[0]).all():
-                    continue
-                sets = [open_array(folder, "sets", "shingles", f, "<u8")[i:i + n] for f, i, n in zip(
-                    *(column[c][low:high].tolist() for c in ("file", "start", "size")), strict=True)]
-                joined = _joined_groups(sets, group)
-                moved = np.flatnonzero(joined != group)
-                a.append(group[moved])
-                b.append(joined[moved])
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
-
-    return members.repartition("cell").sortWithinPartitions("cell", "doc").mapInArrow(compare, "a long, b long").distinct()
+        for batch in batches:
+            for both in zip(*(batch.column(c).to_pylist() for c in ("block", "other")), strict=True):
+                yield _links(np.concatenate([open_array(lists, "members", "places", b, "<i8").reshape(4, -1) for b in both], axis=1), folder)
+
+    spread = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block", "other")
+    return spread.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _by_cell(nodes: DataFrame, sketches: DataFrame, cell: Column) -> DataFrame:
+    """Members of nodes with the place of their shingle sets, those of a cell together."""
+    members = nodes.select(cell.alias("cell"), "path", "doc", "group").join(sketches.select("doc", "size", "file", "start"), "doc")
+    return members.repartition("cell").sortWithinPartitions("cell", "doc").select("cell", "path", "group", "size", "file", "start")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with its members as columns: path, then group, size, file and start."""
+    for table in whole_cells(batches):
+        cells = table.column("cell").to_numpy()
+        members = np.stack([table.column(c).to_numpy() for c in ("path", "group", "size", "file", "start")])
+        bounds = np.r_[np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]]), len(cells)]
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            yield int(cells[low]), members[:, low:high]
+
+
+def _links(members: np.ndarray, folder: str) -> pa.RecordBatch:
+    """Links between the groups of members (the last rows: group, size, file and start) whose sets are similar."""
+    group, sizes, files, starts = members[-4:]
+    moved, joined = np.zeros(0, dtype=np.int64), group
+    if (group != group[0]).any():
+        sets = [open_array(folder, "sets", "shingles", f, "<u8")[i:i + n] for f, i, n in zip(files.tolist(), starts.tolist(), sizes.tolist(), strict=True)]
+        joined = _joined_groups(sets, group)
+        moved = np.flatnonzero(joined != group)
+    return pa.RecordBatch.from_arrays([pa.array(group[moved]), pa.array(joined[moved])], names=["a", "b"])
 
 
 def _joined_groups(sets: list[np.ndarray], group: np.ndarray) -> np.ndarray:
