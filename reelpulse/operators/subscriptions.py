@@ -77,6 +77,40 @@ def subscriber_churn_snapshot(subscriptions: DataFrame, watch_logs: DataFrame, c
         whole_days(F.lit(cutoff) - F.col("last_view")).alias("days_since_last_view"), (~F.col("stays")).alias("churned"))
 
 
+def subscriber_movement(subscriptions: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per month up to ``as_of``: subscribers it opens with, gains, wins back, loses and closes with.
+
+    Someone who leaves and returns within a month is no loss. Each
+    subscription is laid out over the months it touches, then folded per user
+    and month. Rows without user or start are left out.
+    """
+    known = subscriptions.where("user_id IS NOT NULL AND started_at IS NOT NULL")
+    moment, month = _dt.timedelta(microseconds=1), F.expr("INTERVAL 1 MONTH")
+    last = F.trunc(F.lit(as_of - moment).cast("date"), "month")
+
+    def months(first: Column, final: Column) -> Column:
+        return F.explode(F.when(first <= final, F.sequence(first, F.greatest(first, final), month)))
+
+    # A start on the first moment of a month also counts for the close of the month before.
+    begins = F.trunc((F.col("started_at") - F.lit(moment)).cast("date"), "month")
+    ends = F.least(F.trunc(F.col("ended_at").cast("date"), "month"), last)
+    opening = F.col("month").cast("timestamp_ntz")
+    closing = F.least(F.add_months("month", 1).cast("timestamp_ntz"), F.lit(as_of))
+    held = (known.select("user_id", "started_at", "ended_at", months(begins, ends).alias("month"))
+            .groupBy("user_id", "month").agg(F.bool_or(runs_at(opening)).alias("opens"), F.bool_or(runs_at(closing)).alias("closes"))
+            .where("opens OR closes"))
+    first_starts = known.groupBy("user_id").agg(F.min("started_at").alias("first_start"))
+    gained, before = F.col("closes") & ~F.col("opens"), F.col("first_start") < opening
+    counts = held.join(first_starts, "user_id").groupBy("month").agg(
+        F.count_if("opens").alias("opening"), F.count_if(gained & ~before).alias("joined"), F.count_if(gained & before).alias("returned"),
+        F.count_if(F.col("opens") & ~F.col("closes")).alias("lost"), F.count_if("closes").alias("closing"))
+    every = known.agg(F.trunc(F.min("started_at").cast("date"), "month").alias("first")).select(months(F.col("first"), last).alias("month"))
+    none = F.lit(0).cast("long")
+    return every.join(counts, "month", "left").select(
+        F.date_format("month", "yyyy-MM").alias("month"), *[F.coalesce(c, none).alias(c) for c in ("opening", "joined", "returned", "lost", "closing")],
+        F.try_divide("lost", "opening").alias("churn_rate"))
+
+
 SUBSCRIBER_RETENTION_SQL = r"""
 WITH known AS (SELECT * FROM subscriptions WHERE user_id IS NOT NULL AND started_at IS NOT NULL),
 first_starts AS (SELECT user_id, min(started_at) AS first_start FROM known GROUP BY user_id),
@@ -108,3 +142,20 @@ SELECT user_id, date_sub('day', first_start, TIMESTAMP '2026-12-26') AS days_sub
        date_sub('day', last_view, TIMESTAMP '2026-12-26') AS days_since_last_view, NOT stays AS churned
 FROM subscribers LEFT JOIN viewing USING (user_id) WHERE subscribed
 """)
+
+SUBSCRIBER_MOVEMENT_SQL = r"""
+WITH known AS (SELECT DISTINCT user_id, started_at, ended_at FROM subscriptions WHERE user_id IS NOT NULL AND started_at IS NOT NULL),
+months AS (
+  SELECT month_start, least(month_start + INTERVAL 1 MONTH, TIMESTAMP '2027-01-09') AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(started_at))::TIMESTAMP, TIMESTAMP '2027-01-08 23:59:59.999999', INTERVAL 1 MONTH)) AS month_start
+        FROM known)),
+users_by_month AS (
+  SELECT month_start, user_id, min(started_at) < month_start AS known_before,
+         bool_or(started_at <= month_start AND (ended_at IS NULL OR ended_at > month_start)) AS opens,
+         bool_or(started_at <= month_end AND (ended_at IS NULL OR ended_at > month_end)) AS closes
+  FROM months, known GROUP BY month_start, user_id)
+SELECT strftime(month_start, '%Y-%m') AS month, count(*) FILTER (opens) AS opening,
+       count(*) FILTER (closes AND NOT opens AND NOT known_before) AS joined, count(*) FILTER (closes AND NOT opens AND known_before) AS returned,
+       count(*) FILTER (opens AND NOT closes) AS lost, count(*) FILTER (closes) AS closing, lost / nullif(opening, 0) AS churn_rate
+FROM users_by_month GROUP BY month_start
+"""

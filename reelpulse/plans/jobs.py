@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, affinity, approx, audits, cleaning, content, dashboard, engagement, playback, regional, subscriptions
+from ..operators import activity, affinity, approx, audits, churn, cleaning, content, dashboard, engagement, playback, regional, segments, subscriptions
 from ..sources.store import store_table
 from ..sources.tables import read_input
 from . import etl, report
@@ -372,6 +372,24 @@ def co_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.co_watched_movies(ViewingData(spark, data_dir).summary)
 
 
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies per viewer that they haven't watched, by what their fellow viewers watch."""
+    data = ViewingData(spark, data_dir)
+    return affinity.movie_recommendations(data.summary, broadcast_movies=data.broadcast_movies)
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behaviour segment of every user, with the figures it rests on."""
+    data = ViewingData(spark, data_dir)
+    return segments.user_segments(data.summary, data.users)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recent viewer: the risk that they watch nothing in the coming week."""
+    data = ViewingData(spark, data_dir)
+    return churn.churn_prediction(data.inputs.watch_logs, data.users)
+
+
 # Players and subscriptions
 def playback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing sessions per user: runs of player reports no more than 30 minutes apart."""
@@ -399,6 +417,11 @@ def subscriber_churn_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.subscriber_churn_snapshot(*(read_input(spark, data_dir, name) for name in ("subscriptions", "watch_logs")))
 
 
+def subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly balance of subscribers: opening, joined, returned, lost, closing and churn rate."""
+    return subscriptions.subscriber_movement(read_input(spark, data_dir, "subscriptions"))
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, viewers and minutes for every filter by date, country, age group and genre."""
     data = ViewingData(spark, data_dir)
