@@ -35,6 +35,11 @@ def genre_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.genre_median_duration(ViewingData(spark, data_dir).inputs.movies)
 
 
+def standardised_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each different view once, with mistyped ids and odd spellings mended."""
+    return ViewingData(spark, data_dir).standardised
+
+
 def watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-view reporting table: each cleaned view with title, genre, running time and completion share."""
     return store_table(spark, ViewingData(spark, data_dir).summary, "watch_summary")
@@ -351,6 +356,11 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.executive_summary(spark, data_dir)
 
 
+def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres to acquire, produce and feature, and times to plan for; also a section of the JSON report."""
+    return report.business_recommendations(spark, data_dir)
+
+
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five tables as headered CSV folders and check that they read back unchanged."""
     return etl.export_marts_csv(spark, data_dir)

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import DEFAULT_AS_OF
 from ..functions import percent_text
-from ..operators import activity, content, engagement, marts, regional
+from ..operators import activity, business, content, engagement, marts, regional
 from ..operators.sqltext import with_ctes
 from ..session import table_path
 from ..sources.store import new_version, read_version, store_table, write_table
 from ..sources.tables import load_csv_inputs
 from .etl import build_marts, stored_marts
+from .viewing import ViewingData
 
 REPORT_SECTIONS = ("engagement_stats", "content_stats", "activity_stats", "genre_country_stats")
 
@@ -123,14 +124,20 @@ def write_report(document: DataFrame, path: str) -> None:
     document.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def run_analysis(spark: SparkSession, store: str | None = None, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+def run_analysis(spark: SparkSession, store: str | None = None, tables: dict[str, DataFrame] | None = None,
+                 recommendations: DataFrame | None = None) -> DataFrame:
     """Write the JSON report and its long-form rows from the stored reporting tables; return the rows.
 
     ``tables`` are the tables to read; by default those of the latest reporting day.
+    ``recommendations``, where given, become a further section of the JSON report.
     """
     inputs = ReportInputs(tables or stored_marts(spark, store))
     with inputs.kept():
-        write_report(report_document(inputs), new_version(table_path(spark, "analysis_report", store)))
+        document = report_document(inputs)
+        if recommendations is not None:
+            entries = F.array_sort(F.collect_list(F.struct(*recommendations.columns)))
+            document = document.withColumn("recommendations", recommendations.select(entries).scalar())
+        write_report(document, new_version(table_path(spark, "analysis_report", store)))
         rows = write_table(report_rows(inputs), table_path(spark, "analysis_report_rows", store), "analysis_report_rows")
     return read_version(spark, rows, schemas.REPORT_ROWS)
 
@@ -141,6 +148,19 @@ def analysis_report(spark: SparkSession, data_dir: str, store: str | None = None
     return run_analysis(spark, store, build_marts(spark, data_dir, store, as_of))
 
 
+def business_recommendations(spark: SparkSession, data_dir: str, store: str | None = None,
+                             as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Draw recommendations from the standardised views, store them, and report them along with the other sections.
+
+    The totals they rest on are stored first, so the view log is standardised once.
+    """
+    data = ViewingData(spark, data_dir, as_of)
+    totals = store_table(spark, business.viewing_totals(data.standardised), "viewing_totals", store)
+    advice = store_table(spark, business.business_recommendations(totals, data.movies), "business_recommendations", store)
+    run_analysis(spark, store, build_marts(spark, data_dir, store, as_of), advice)
+    return advice
+
+
 def csv_refresh_report(spark: SparkSession, watch_logs: str, movies: str, users: str, store: str | None = None,
                        as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the reporting tables from three CSV files for the day ``as_of``, then run the analysis over them."""

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_AS_OF
-from ..operators import activity, cleaning, content, marts, regional
+from ..operators import activity, cleaning, content, marts, regional, standard
 from ..operators.joins import fits_broadcast
 from ..sources.tables import Inputs, load_inputs
 
@@ -49,6 +49,10 @@ class ViewingData:
     def summary(self) -> DataFrame:
         return marts.watch_summary(self.views, self.movies, self.broadcast_movies)
 
+    @cached_property
+    def standardised(self) -> DataFrame:
+        return standard.standardised_views(self.views, self.movies, self.users, self.broadcast_movies)
+
     @cached_property
     def engagement(self) -> DataFrame:
         return marts.user_engagement(self.views, self.users, self.as_of)
