@@ -10,10 +10,10 @@ equals a fit to every single viewer, however many there are.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,33 +62,40 @@ def _levels() -> dict[str, Column]:
     return {f"{name}_level": _level(amounts[name], highest) for name, highest in LEVELS.items()}
 
 
-def _with_features(levels: DataFrame) -> DataFrame:
+def _flags() -> dict[str, Column]:
     """One 0/1 feature per trait and level above 0: whether the trait reaches that level."""
-    flags = {f"{name}_{n}": (F.col(f"{name}_level") >= n).cast("double") for name, highest in LEVELS.items() for n in range(1, highest + 1)}
-    return VectorAssembler(inputCols=list(flags), outputCol="features").transform(levels.withColumns(flags)).drop(*flags)
+    return {f"{name}_{n}": (F.col(f"{name}_level") >= n).cast("double") for name, highest in LEVELS.items() for n in range(1, highest + 1)}
 
 
-def fit_churn_model(traits: DataFrame, strength: float = 1e-4) -> LogisticRegressionModel | None:
+@dataclass(frozen=True)
+class ChurnModel:
+    """Log odds of stopping: a base and what each level adds."""
+
+    base: float
+    weights: dict[str, float]
+
+
+def fit_churn_model(traits: DataFrame, strength: float = 1e-4) -> ChurnModel | None:
     """Logistic regression over all rows of ``viewer_traits``; None if there are no viewers to learn from.
 
     ``strength`` is the weight of the penalty on large coefficients.
     """
-    groups = (traits.select("stopped", *[level.alias(name) for name, level in _levels().items()])
-              .groupBy(*_levels(), "stopped").agg(F.count(F.lit(1)).cast("double").alias("viewers"))
-              .withColumn("label", F.col("stopped").cast("double")))
+    groups = (traits.withColumns(_levels()).groupBy(*_levels().keys(), "stopped").agg(F.count(F.lit(1)).cast("double").alias("viewers"))
+              .withColumn("label", F.col("stopped").cast("double")).withColumns(_flags()))
     if groups.isEmpty():
         return None
-    return LogisticRegression(weightCol="viewers", regParam=strength, standardization=False).fit(_with_features(groups))
+    features = VectorAssembler(inputCols=list(_flags()), outputCol="features").transform(groups)
+    fitted = LogisticRegression(weightCol="viewers", regParam=strength, standardization=False).fit(features)
+    return ChurnModel(float(fitted.intercept), dict(zip(_flags(), map(float, fitted.coefficients), strict=True)))
 
 
-def churn_risk(traits: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def churn_risk(traits: DataFrame, model: ChurnModel | None) -> DataFrame:
     """The traits of each viewer and the risk, 0 to 1, that no view follows; null without a model."""
     columns = [c for c in traits.columns if c != "stopped"]
     if model is None:
         return traits.select(*columns, F.lit(None).cast("double").alias("churn_risk"))
-    # A model that has seen one outcome only knows one class less.
-    scored = model.transform(_with_features(traits.withColumns(_levels())))
-    return scored.select(*columns, F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("churn_risk"))
+    odds = sum((flag * F.lit(model.weights[name]) for name, flag in _flags().items()), F.lit(model.base))
+    return traits.withColumns(_levels()).select(*columns, (1 / (1 + F.exp(-odds))).alias("churn_risk"))
 
 
 def churn_prediction(watch_logs: DataFrame, users: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,

@@ -43,10 +43,11 @@ MART_NAMES = tuple(schemas.MARTS)
 
 def build_marts(spark: SparkSession, data_dir: str | None, store: str | None = None,
                 as_of: _dt.datetime | str = DEFAULT_AS_OF, inputs: Inputs | None = None,
-                writer: ReleaseWriter | None = None) -> dict[str, DataFrame]:
+                writer: ReleaseWriter | None = None, along: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
     """Store the five reporting tables under ``store`` and release them together; return them as stored.
 
-    ``inputs`` takes the place of the Parquet tables in ``data_dir``.
+    ``inputs`` takes the place of the Parquet tables in ``data_dir``. ``along``
+    names further stored versions to release with them (table name: folder).
     """
     try:
         source = inputs or load_inputs(spark, data_dir)
@@ -56,7 +57,9 @@ def build_marts(spark: SparkSession, data_dir: str | None, store: str | None = N
         log.info("read watch_logs: %d rows", read.get["rows"])
         summary = read_version(spark, written["watch_summary"], schemas.WATCH_SUMMARY)
         # Not released: what the next two tables start from.
-        viewers = store_table(spark, marts.viewer_genres(summary), "viewer_genres", store)
+        viewer_rows = marts.viewer_genres(summary)
+        part = write_table(viewer_rows, table_path(spark, "viewer_genres", store), "viewer_genres")
+        viewers = read_version(spark, part, viewer_rows.schema)
         totals = viewers.groupBy("user_id").agg(*(F.sum(c).alias(c) for c in ("watch_time", "watch_count")))
         days = activity.daily_viewers(summary).persist(StorageLevel.MEMORY_AND_DISK)
         # Two tables join the deduplicated profiles: build them once, before the concurrent writes.
@@ -76,7 +79,7 @@ def build_marts(spark: SparkSession, data_dir: str | None, store: str | None = N
         finally:
             users.unpersist()
             days.unpersist()
-        (writer or ReleaseWriter(spark, store)).publish(written, as_of)
+        (writer or ReleaseWriter(spark, store)).publish({**(along or {}), **written}, as_of, [part])
         return {name: read_version(spark, written[name], schema) for name, schema in schemas.MARTS.items()}
     except Exception:
         log.exception("reporting tables refresh failed")

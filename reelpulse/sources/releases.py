@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +56,30 @@ def read_release(spark: SparkSession, schemas: dict[str, StructType], store: str
 
 @dataclass
 class ReleaseWriter:
-    """Publishes releases and can remove those of earlier days that it has published itself."""
+    """Publishes releases and can remove earlier ones that it has published itself."""
 
     spark: SparkSession
     store: str | None = None
-    _made: dict[_dt.datetime, list[str]] = field(default_factory=dict)
+    _made: list[tuple[_dt.datetime, list[str]]] = field(default_factory=list)
 
-    def publish(self, versions: dict[str, str], as_of: _dt.datetime | str) -> None:
+    def publish(self, versions: dict[str, str], as_of: _dt.datetime | str, parts: Iterable[str] = ()) -> None:
+        """Release ``versions`` for ``as_of``; ``parts`` are further folders that only this refresh needed."""
         release = publish(self.spark, versions, as_of, self.store)
-        self._made.setdefault(_dt.datetime.fromisoformat(str(as_of)), []).extend([release, *versions.values()])
+        self._made.append((_dt.datetime.fromisoformat(str(as_of)), [release, *versions.values(), *parts]))
 
     def keep_latest(self, days: int) -> None:
-        """Remove this writer's releases, with their tables, of all but the latest ``days`` reporting days.
-
-        A release goes before its tables, so no new reader starts on it.
-        """
-        for day in sorted(self._made)[:-days or None]:
-            for folder in self._made.pop(day):
+        """Remove this writer's releases, with their tables, of all but the latest ``days`` reporting days."""
+        kept = sorted({day for day, _ in self._made})[-days:] if days else []
+        self._remove([made for made in self._made if made[0] not in kept])
+
+    def keep_newest(self) -> None:
+        """Remove all that this writer has released before its newest release, whatever the day."""
+        self._remove(self._made[:-1])
+
+    def _remove(self, releases: list[tuple[_dt.datetime, list[str]]]) -> None:
+        """A release goes before its tables, so no new reader starts on it."""
+        for made in releases:
+            for folder in made[1]:
                 path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.remove(made)
