@@ -27,6 +27,7 @@ LEAVES = 32
 SAMPLE = 10_000
 RECALL = 0.96
 _BLOCK = 4096
+_WAVE = 16_384
 _TEST_QUERIES = 200
 
 
@@ -115,7 +116,9 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, key: str
     forest = fit_forest(np.array([r.v for r in sample]), k)
     equal = Window.partitionBy("v").orderBy("id")
     indexed = rows.withColumn("turn", F.row_number().over(equal)).where(F.col("turn") <= k + 1)
-    blocks = max(1, -(-rows.count() // (LEAVES * _BLOCK)))
+    # A leaf's vectors are dealt into blocks and its queries into waves; each block meets each wave in a group of bounded size.
+    held, waiting = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    blocks, waves = max(1, -(-held // (LEAVES * _BLOCK))), max(1, -(-waiting // _WAVE))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,10 +156,18 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, key: str
             out.append(pd.DataFrame({"query_id": own[near[keep]], "id": ids[at[keep]], "score": exact[keep]}))
         return pd.concat(out)
 
-    cells = indexed.select("id", "v").mapInArrow(index, "cell long, id long, v array<double>").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    def dealt(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count))
+
+    def copied(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    cells = indexed.select("id", "v").mapInArrow(index, "cell long, id long, v array<double>").withColumn(
+        "block", dealt(blocks)).withColumn("wave", copied(waves))
     asked = rows.where("asks").select("id", "v").mapInArrow(ask, "cell long, id long, v array<double>").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = asked.groupBy("cell", "block").cogroup(cells.groupBy("cell", "block")).applyInPandas(compare, "query_id long, id long, score double")
+        "block", copied(blocks)).withColumn("wave", dealt(waves))
+    group = ["cell", "block", "wave"]
+    found = asked.groupBy(*group).cogroup(cells.groupBy(*group)).applyInPandas(compare, "query_id long, id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(key), "score")

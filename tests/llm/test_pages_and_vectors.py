@@ -84,6 +84,13 @@ def test_nearest_neighbours_recall_and_ties(vectors):
     assert nearest.search_every_twentieth(vectors.where("false")).count() == 0
 
 
+def test_neighbours_are_the_same_in_small_groups(vectors, monkeypatch):
+    whole = nearest.search_every_twentieth(vectors).collect()
+    monkeypatch.setattr(nearest, "_BLOCK", 5)
+    monkeypatch.setattr(nearest, "_WAVE", 10)
+    assert sorted(whole) == sorted(nearest.search_every_twentieth(vectors).collect())
+
+
 def test_embedding_groups_match_brute_force(vectors, monkeypatch):
     rows = [r for r in usable(vectors) if r.label is not None]
     ids, labels = np.array([r.vec_id for r in rows]), np.array([r.label for r in rows])
