@@ -27,6 +27,7 @@ from reelpulse.llm.textbytes import Chunk, chunks, mix
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _HELD = 1 << 21
+_SCORED = 1 << 20
 _WORD_COLUMNS = ("count", "before", "once", "twice", "often")
 
 
@@ -59,14 +60,21 @@ class LanguageModel:
         ``first`` marks the tokens that begin a text. The probabilities of all
         known tokens and one unknown one after any given token sum to 1.
         """
-        _, word = self.words.find(tokens)
         contexts = np.r_[START, tokens[:-1]]
         contexts[first] = START
-        follow = {c: np.r_[0, word[c][:-1]].astype(np.float64) for c in ("count", "once", "twice", "often")}
-        _, start = self.words.find(np.array([START]))
-        for column, values in follow.items():
-            values[first] = self.documents if column == "count" else start[column][0]
-        before = word["before"].astype(np.float64)
+        # A pair that stands many times in these texts is looked up once.
+        _, at, place = np.unique(pair_hashes(contexts, tokens), return_index=True, return_inverse=True)
+        logs, counts = self._score_pairs(contexts[at], tokens[at])
+        return logs[place], counts[place]
+
+    def _score_pairs(self, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each token after its context, and each token's count in training."""
+        words, place = np.unique(np.r_[tokens, contexts], return_inverse=True)
+        _, word = self.words.find(words)
+        word["count"][words == START] = self.documents
+        as_token, as_context = place[:len(tokens)], place[len(tokens):]
+        follow = {c: word[c][as_context].astype(np.float64) for c in ("count", "once", "twice", "often")}
+        before = word["before"][as_token].astype(np.float64)
         single = (before - _discount(before, self.word_discounts)) / max(self.pair_types, 1)
         single += self.word_spread / (self.distinct + 1)
         _, pair = self.pairs.find(pair_hashes(contexts, tokens))
@@ -75,7 +83,7 @@ class LanguageModel:
         one, two, more = self.pair_discounts
         spread = (one * follow["once"] + two * follow["twice"] + more * follow["often"]) / seen
         both = (count - _discount(count, self.pair_discounts)) / seen + spread * single
-        return np.log10(np.where(follow["count"] > 0, both, single)), word["count"]
+        return np.log10(np.where(follow["count"] > 0, both, single)), word["count"][as_token]
 
 
 def pair_hashes(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -213,17 +221,38 @@ def _merge_words(folder: str):
     return merge
 
 
+def _held_tokens(texts: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The tokens of consecutive chunks, about ``_SCORED`` at a time.
+
+    The counts of a large corpus fill many files, and the words of any chunk are
+    spread over all of them: the more tokens are looked up together, the less
+    often each file is opened.
+    """
+    held, size = [], 0
+    for chunk in chunks(texts):
+        held.append(_tokens(chunk))
+        size += len(held[-1][0])
+        if size >= _SCORED:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _score_texts(model: LanguageModel, held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Tokens, known tokens, base score and score of each text."""
+    tokens, sizes = np.concatenate([t for t, _ in held]), np.concatenate([np.diff(starts) for _, starts in held])
+    first = np.cumsum(sizes) - sizes
+    logs, counts = model.score(tokens, first)
+    return sizes, *(np.add.reduceat(x, first) for x in ((counts > 0).astype(np.int64), model.base_score(counts), logs))
+
+
 def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return (key, n_tokens, n_known, base_score, score) for every row; scores are log10 probabilities of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for chunk in chunks(batch.column(1)):
-                tokens, starts = _tokens(chunk)
-                logs, counts = model.score(tokens, starts[:-1])
-                sums = [np.add.reduceat(x, starts[:-1]) for x in ((counts > 0).astype(np.int64), model.base_score(counts), logs)]
-                parts.append((np.diff(starts), *sums))
+            parts = [_score_texts(model, held) for held in _held_tokens(batch.column(1))]
             columns = [np.concatenate(x) for x in zip(*parts, strict=True)] or [np.zeros(0)] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True))],

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelpulse.llm import language_id, language_model, mixing, near_duplicates, packing, repeats
+from reelpulse.llm import hashtables, language_id, language_model, mixing, near_duplicates, packing, repeats
 from reelpulse.llm.textbytes import chunks
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -187,6 +187,21 @@ def test_language_model_probabilities_sum_to_one(spark):
         assert (10 ** logs[1::2]).sum() == pytest.approx(1)
 
 
+def test_scoring_opens_each_file_of_counts_once_for_many_chunks(spark, monkeypatch):
+    texts = [" ".join(f"w{(i * j) % 997}" for j in range(60)) for i in range(400)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    looked_up = []
+    find = hashtables.HashTable.find
+    monkeypatch.setattr(hashtables.HashTable, "find", lambda table, hashes: looked_up.append(hashes) or find(table, hashes))
+    monkeypatch.setattr(language_model, "chunks", lambda column: chunks(column, 1000))
+    held = list(language_model._held_tokens(pa.array(texts)))
+    sizes, *_, scores = language_model._score_texts(model, held[0])
+    assert len(held) == 1 and len(held[0]) > 100 and len(looked_up) == 2
+    assert all(len(np.unique(hashes)) == len(hashes) for hashes in looked_up)
+    alone = [language_model._score_texts(model, next(language_model._held_tokens(pa.array([t]))))[-1][0] for t in texts[:20]]
+    assert sizes.tolist() == [61] * 400 and scores[:20] == pytest.approx(alone)
+
+
 def test_language_network_gradient():
     rng = np.random.default_rng(0)
     network = language_id.Network.new(["a", "b", "c"], rng)
