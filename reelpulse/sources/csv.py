@@ -71,9 +71,13 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*columns)
 
 
+# A file whose fields may span lines is read by one task, so files are kept small.
+ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the headered CSV folder at ``path`` with ``df`` (null as an empty field)."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Replace the headered CSV folder at ``path`` with ``df`` (null as an empty field), in files of ``ROWS_PER_FILE`` rows at most."""
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 # A quoted empty field ("") is read as this private-use character, then turned

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelpulse import schemas
+from reelpulse.sources import csv
 from reelpulse.sources.csv import read_csv_by_header, read_csv_table, write_csv
 
 
@@ -90,3 +91,12 @@ def test_files_are_split_unless_a_field_spans_lines(spark, tmp_path):
         assert whole.count() == 20_001 and whole.where("name = 'two\\nlines'").count() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_large_tables_are_exported_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("id", "concat('line', chr(10), id) AS text").coalesce(1)
+    write_csv(rows, str(tmp_path / "out"))
+    back = read_csv_table(spark, str(tmp_path / "out"), rows.schema)
+    assert len(back.inputFiles()) == 4
+    assert sorted(back.collect()) == sorted(rows.collect())
