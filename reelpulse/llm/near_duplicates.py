@@ -75,26 +75,28 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     nodes = spark.read.parquet(f"{folder}/nodes")
     pairs = nodes.where("doc > pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct()
     _confirmed(pairs, sketches, folder).write.parquet(f"{folder}/links-0")
-    links = [f"{folder}/links-0"]
 
-    groups = connected_components(spark.read.parquet(*links))
+    groups, links = connected_components(spark.read.parquet(f"{folder}/links-0")), []
+    nodes = nodes.join(groups, nodes["doc"] == groups["id"], "left").select("path", "tree", "doc", F.coalesce("component", "doc").alias("group"))
     for level in range(LEVELS):
-        open_nodes = _undecided(nodes, groups)
-        _compared(open_nodes.where(F.col("members") <= LEAF), sketches, folder).write.parquet(f"{folder}/links-{level + 1}")
+        _undecided(nodes).withColumn("large", F.col("members") > LEAF).write.partitionBy("large").parquet(f"{folder}/open-{level}")
+        open_nodes = spark.read.schema("path long, tree int, doc long, group long, members long, large boolean").parquet(f"{folder}/open-{level}")
+        _compared(open_nodes.where("not large"), sketches, folder).write.parquet(f"{folder}/links-{level + 1}")
         links.append(f"{folder}/links-{level + 1}")
-        large = open_nodes.where(F.col("members") > LEAF)
+        if open_nodes.where("large").isEmpty():
+            break
+        # Read by itself, so that Spark knows its size and need not shuffle all sketches to join a few.
+        large = spark.read.parquet(f"{folder}/open-{level}/large=true")
         if level == LEVELS - 1:
             _compared_in_blocks(large, sketches, folder).write.parquet(f"{folder}/links-{level + 2}")
             links.append(f"{folder}/links-{level + 2}")
             break
-        large = large.join(first.select("doc", "tokens"), "doc")
+        large = large.join(sketches.select("doc", "tokens"), "doc")
         branches = [F.xxhash64("path", F.lit(k), F.get("tokens", (2 * F.col("tree") + 2 * level + 2 + k) % _FUNCTIONS)) for k in (0, 1)]
-        _shared(large.select("doc", "tree", F.explode(F.array(*branches)).alias("path"))).write.parquet(f"{folder}/nodes-{level}")
-        nodes = spark.read.parquet(f"{folder}/nodes-{level}")
-        if nodes.isEmpty():
-            break
+        nodes = large.select(F.explode(F.array(*branches)).alias("path"), "tree", "doc", "group")
 
-    groups = connected_components(spark.read.parquet(*links))
+    # Later links join groups, so the groups found so far stand for the first links.
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(spark.read.parquet(*links)))
     found = members.join(groups, members["first"] == groups["id"], "left").select(
         "doc", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc")
@@ -109,12 +111,10 @@ def _shared(nodes: DataFrame) -> DataFrame:
     return nodes.join(sizes, "path")
 
 
-def _undecided(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Nodes whose documents belong to different groups so far."""
-    grouped = nodes.join(groups, nodes["doc"] == groups["id"], "left").select(
-        "path", "tree", "doc", "members", F.coalesce("component", "doc").alias("group"))
-    mixed = grouped.groupBy("path").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return grouped.join(mixed.select("path"), "path")
+def _undecided(nodes: DataFrame) -> DataFrame:
+    """Nodes whose documents belong to different groups so far, with their size."""
+    mixed = nodes.groupBy("path").agg(F.count("*").alias("members"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return nodes.join(mixed.select("path", "members"), "path")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ def _compared(nodes: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
         for _, members in _cells(batches):
             yield _links(members, folder)
 
-    return _by_cell(nodes, sketches, F.col("path")).mapInArrow(compare, "a long, b long").distinct()
+    return _by_cell(nodes, sketches, F.col("path")).mapInArrow(compare, "a long, b long")
 
 
 def _compared_in_blocks(nodes: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
@@ -174,7 +174,7 @@ def _compared_in_blocks(nodes: DataFrame, sketches: DataFrame, folder: str) -> D
                 yield _links(np.concatenate([open_array(lists, "members", "places", b, "<i8").reshape(4, -1) for b in both], axis=1), folder)
 
     spread = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block", "other")
-    return spread.mapInArrow(compare, "a long, b long").distinct()
+    return spread.mapInArrow(compare, "a long, b long")
 
 
 def _by_cell(nodes: DataFrame, sketches: DataFrame, cell: Column) -> DataFrame:

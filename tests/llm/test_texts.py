@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelpulse.llm import hashtables, language_id, language_model, mixing, near_duplicates, packing, repeats
+from reelpulse.llm import components, hashtables, language_id, language_model, mixing, near_duplicates, packing, repeats
 from reelpulse.llm.textbytes import chunks
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -84,6 +84,14 @@ def test_near_duplicate_groups_match_brute_force(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_components_take_few_shuffles_a_round(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 52), (51, 52), (52, 50), (60, 60)], "a long, b long")
+    found = {r.id: r.component for r in components.connected_components(links).collect()}
+    assert found == dict.fromkeys(range(41), 0) | dict.fromkeys(range(50, 53), 50)
+    one_round = components._small_star(components._large_star(links))
+    assert one_round._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
+
+
 def test_large_families_of_near_copies_lose_no_link(spark, monkeypatch):
     """Copies that share 60 to 90 % of their shingles, compared in blocks and in slices of the hash range."""
     monkeypatch.setattr(near_duplicates, "LEAF", 16)
