@@ -62,13 +62,21 @@ def _overwrite(path: str):
     return write
 
 
+def _prepared(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder as a stream starts, so that no batch has to clean it again."""
+    path = posixpath.join(checkpoint_root(table.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def stream_watch_summary(views: DataFrame, movies: DataFrame, table: str, checkpoint: str,
                          every: str | None = None) -> StreamingQuery:
     """Append every arriving view, cleaned and enriched, to the Parquet table at ``table``.
 
-    ``movies`` is the cleaned catalogue, read whole; it is joined to each
-    batch (broadcast when its size allows).
+    ``movies`` is the cleaned catalogue, read whole when the stream starts; it
+    is joined to each batch (broadcast when its size allows).
     """
+    movies = _prepared(movies, "catalogue")
     summary = marts.watch_summary(clean_watch_logs(views), movies, fits_broadcast(movies))
     return _start(summary, checkpoint, "append", table, every)
 
@@ -132,10 +140,7 @@ def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str
     The profiles are prepared once, when the stream starts.
     """
     totals = marts.per_user_totals(clean_watch_logs(views))
-    spark = views.sparkSession
-    prepared = posixpath.join(checkpoint_root(spark), f"profiles-{uuid.uuid4().hex}")
-    users.select("user_id", "name", "country", "age_group", "signup_date").write.parquet(prepared)
-    profile = spark.read.parquet(prepared)
+    profile = _prepared(users.select("user_id", "name", "country", "age_group", "signup_date"), "profiles")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.join(profile, "user_id", "left").select(*marts.engagement_columns(as_of))

@@ -93,6 +93,20 @@ def test_genre_trends(spark, setting):
     assert _sorted(got.collect()) == _sorted(want.collect())
 
 
+def test_batches_read_prepared_tables(spark, setting, tmp_path):
+    """Cleaning the catalogue and the profiles takes aggregations, which no batch may repeat."""
+    movies, _ = setting
+    source = str(tmp_path / "arrivals")
+    spark.createDataFrame(WAVE_1, schemas.WATCH_LOGS).write.parquet(source)
+    plans = []
+    for name, start in {"summary": lambda v, t, c: streams.stream_watch_summary(v, movies, t, c)}.items():
+        query = start(streams.read_view_stream(spark, source), *streams.stream_folder(str(tmp_path), name))
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+    assert all("Join" in plan and "median" not in plan for plan in plans)
+    assert "Aggregate" not in plans[0]
+
+
 def test_user_engagement_upsert(spark, setting):
     _, users = setting
     as_of = T(2027, 1, 9)
