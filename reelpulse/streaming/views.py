@@ -112,10 +112,14 @@ def stream_hourly_view_windows(views: DataFrame, table: str, checkpoint: str,
 
 def stream_genre_trends(views: DataFrame, movies: DataFrame, users: DataFrame, table: str, checkpoint: str,
                         every: str | None = None) -> StreamingQuery:
-    """Running views per (country, genre); shares are recomputed over the counts after each batch."""
+    """Running views per (country, genre); shares are recomputed over the counts after each batch.
+
+    The catalogue and the profiles are prepared once, when the stream starts.
+    """
+    movies, countries = _prepared(movies, "catalogue"), _prepared(users.select("user_id", "country"), "countries")
     summary = marts.watch_summary(clean_watch_logs(views), movies, fits_broadcast(movies))
     counts = (summary.filter(F.col("genre").isNotNull())
-              .join(users.select("user_id", "country"), "user_id")
+              .join(countries, "user_id")
               .groupBy("country", "genre").agg(F.count(F.lit(1)).alias("watch_count")))
 
     def write(batch: DataFrame, batch_id: int) -> None:

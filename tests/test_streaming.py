@@ -95,11 +95,12 @@ def test_genre_trends(spark, setting):
 
 def test_batches_read_prepared_tables(spark, setting, tmp_path):
     """Cleaning the catalogue and the profiles takes aggregations, which no batch may repeat."""
-    movies, _ = setting
+    movies, users = setting
     source = str(tmp_path / "arrivals")
     spark.createDataFrame(WAVE_1, schemas.WATCH_LOGS).write.parquet(source)
     plans = []
-    for name, start in {"summary": lambda v, t, c: streams.stream_watch_summary(v, movies, t, c)}.items():
+    for name, start in {"summary": lambda v, t, c: streams.stream_watch_summary(v, movies, t, c),
+                        "trends": lambda v, t, c: streams.stream_genre_trends(v, movies, users, t, c)}.items():
         query = start(streams.read_view_stream(spark, source), *streams.stream_folder(str(tmp_path), name))
         query.awaitTermination()
         plans.append(query._jsq.explainInternal(False))
