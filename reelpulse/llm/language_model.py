@@ -115,8 +115,19 @@ def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return tokens, starts
 
 
-_PAIR_ROWS = "bucket int, hash binary, context binary, count binary"
-_WORD_ROWS = "bucket int, hash binary, values binary, pairs_by_count binary"
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on: bytes that are alike stand together and compress well."""
+    return np.ascontiguousarray(numbers).view("u1").reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(planes: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``_planes`` wrote, however wide they were."""
+    width = len(planes) // size
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(width, size).T).view(f"<u{width}").ravel()
+
+
+_PAIR_ROWS = "bucket int, words binary, followers binary, token binary, count binary"
+_WORD_ROWS = "bucket int, hash binary, values binary, pairs_by_count array<long>"
 
 
 def train(texts: DataFrame, text: str = "text") -> LanguageModel:
@@ -140,19 +151,17 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
             yield _pair_rows(held, bits)
 
     pairs = texts.select(text).mapInArrow(count_pairs, _PAIR_ROWS)
-    path = f"{folder}/partial"
-    pairs.repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(_merge_pairs(folder, bits), "kind int, size long, " + _WORD_ROWS).write.parquet(path)
-    merged = spark.read.parquet(path)
-    pair_sizes = {r.bucket: r.size for r in merged.where("kind = 0").select("bucket", "size").collect()}
-    sizes = merged.where("kind = 1").repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(
-        _merge_words(folder), "bucket int, size long, tokens long, distinct long, documents long, pairs array<long>, words array<long>").collect()
-    pairs_of = [sum(r.pairs[k] for r in sizes) for k in range(5)]
+    merged = pairs.repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(_merge_pairs(folder, bits), _WORD_ROWS)
+    sizes = merged.repartition(1 << bits, "bucket").groupBy("bucket").applyInPandas(
+        _merge_words(folder), "bucket int, size long, tokens long, distinct long, documents long, pairs array<array<long>>, words array<long>").collect()
+    pair_buckets = [of for r in sizes for of in r.pairs]
+    pairs_of = [sum(of[k] for of in pair_buckets) for k in range(1, 6)]
     words_of = [sum(r.words[k] for r in sizes) for k in range(5)]
     word_discounts = _discounts(words_of[:4])
     often = words_of[4] - words_of[0] - words_of[1]
     spread = word_discounts[0] * words_of[0] + word_discounts[1] * words_of[1] + word_discounts[2] * often
     return LanguageModel(
-        pairs=HashTable(folder, "pairs", bits, pair_sizes, ("count",)),
+        pairs=HashTable(folder, "pairs", bits, {of[0]: of[5] for of in pair_buckets}, ("count",)),
         words=HashTable(folder, "words", bits, {r.bucket: r.size for r in sizes}, _WORD_COLUMNS),
         tokens=sum(r.tokens for r in sizes), distinct=sum(r.distinct for r in sizes),
         documents=sum(r.documents for r in sizes), pair_types=pairs_of[4], pair_discounts=_discounts(pairs_of[:4]),
@@ -160,19 +169,32 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
 
 
 def _pair_rows(held: list[tuple[np.ndarray, np.ndarray]], bits: int) -> pa.RecordBatch:
+    """The different pairs of some texts, a row for each bucket.
+
+    A row names each of its words once. ``followers`` holds how many pairs each
+    of them begins, and ``token`` the places of these pairs' second words.
+    """
     hashes, contexts = (np.concatenate(x) for x in zip(*held, strict=True))
     unique, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+    contexts = contexts[at]
+    tokens = unique ^ mix(contexts)
     rows = []
     for bucket, start, end in split_sorted(unique, bits):
-        order = start + np.argsort(contexts[at[start:end]])  # equal contexts side by side compress well
-        rows.append((bucket, unique[order].tobytes(), contexts[at[order]].tobytes(), counts[order].astype("<u4").tobytes()))
+        words, place = np.unique(np.r_[contexts[start:end], tokens[start:end]], return_inverse=True)
+        first, second = place[:end - start], place[end - start:]
+        order = np.argsort(first * len(words) + second)
+        followers = np.bincount(first, minlength=len(words))
+        rows.append((bucket, _planes(words), *(_planes(narrow(x)) for x in (followers, second[order], counts[start:end][order]))))
     columns = list(zip(*rows, strict=True))
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])],
-                                      names=["bucket", "hash", "context", "count"])
+                                      names=["bucket", "words", "followers", "token", "count"])
 
 
-def _array(column: pd.Series, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=kind)
+def _pairs_of_row(words: bytes, followers: bytes, token: bytes, count: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, second words and counts of the pairs in one row of ``_pair_rows``."""
+    known = _from_planes(words, len(words) // 8)
+    contexts = np.repeat(known, _from_planes(followers, len(known)))
+    return contexts, known[_from_planes(token, len(contexts))], _from_planes(count, len(contexts)).astype(np.int64)
 
 
 def _merge_pairs(folder: str, bits: int):
@@ -180,42 +202,40 @@ def _merge_pairs(folder: str, bits: int):
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         bucket = int(group.bucket.iloc[0])
-        hashes, contexts = _array(group["hash"], "<u8"), _array(group.context, "<u8")
-        counts = _array(group["count"], "<u4").astype(np.int64)
-        unique, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        rows = [_pairs_of_row(*row) for row in zip(group.words, group.followers, group.token, group["count"], strict=True)]
+        contexts, tokens, counts = (np.concatenate(x) for x in zip(*rows, strict=True))
+        unique, at, inverse = np.unique(pair_hashes(contexts, tokens), return_index=True, return_inverse=True)
         total = np.bincount(inverse, weights=counts).astype(np.int64)
         write_bucket(folder, "pairs", bucket, {"hash": unique, "count": narrow(total)})
-        contexts = contexts[at]
-        tokens = unique ^ mix(contexts)
-        words, inverse = np.unique(np.r_[tokens, contexts], return_inverse=True)
-        as_token, as_context = inverse[:len(tokens)], inverse[len(tokens):]
+        words, inverse = np.unique(np.r_[tokens[at], contexts[at]], return_inverse=True)
+        as_token, as_context = inverse[:len(at)], inverse[len(at):]
         values = np.stack([
             np.bincount(as_token, weights=total, minlength=len(words)), np.bincount(as_token, minlength=len(words)),
-            *(np.bincount(as_context[which], minlength=len(words)) for which in (total == 1, total == 2, total > 2))],
-            axis=1).astype("<i8")
-        by_count = np.array([*((total == k).sum() for k in (1, 2, 3, 4)), len(total)], dtype="<i8")
-        rows = [(0, len(unique), bucket, b"", b"", b"")]
-        for k, (target, start, end) in enumerate(split_sorted(words, bits)):
-            rows.append((1, end - start, target, words[start:end].tobytes(), narrow(values[start:end]).tobytes(),
-                         by_count.tobytes() if k == 0 else b""))
-        return pd.DataFrame(rows, columns=["kind", "size", "bucket", "hash", "values", "pairs_by_count"])
+            *(np.bincount(as_context[which], minlength=len(words)) for which in (total == 1, total == 2, total > 2))]).astype("<i8")
+        by_count = [bucket, *(int((total == k).sum()) for k in (1, 2, 3, 4)), len(total)]
+        return pd.DataFrame(
+            [(target, _planes(words[start:end]), _planes(narrow(values[:, start:end])), by_count if k == 0 else None)
+             for k, (target, start, end) in enumerate(split_sorted(words, bits))],
+            columns=["bucket", "hash", "values", "pairs_by_count"])
 
     return merge
 
 
 def _merge_words(folder: str):
+    """Write a bucket of words, and return its sizes along with those of the pair buckets that came with it."""
+
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         bucket = int(group.bucket.iloc[0])
-        unique, inverse = np.unique(_array(group["hash"], "<u8"), return_inverse=True)
-        widths = [len(v) // (len(h) // 8 * len(_WORD_COLUMNS)) for h, v in zip(group["hash"], group["values"], strict=True)]
-        parts = np.concatenate([np.frombuffer(v, f"<u{w}") for v, w in zip(group["values"], widths, strict=True)]).reshape(-1, len(_WORD_COLUMNS))
-        values = [np.bincount(inverse, weights=parts[:, k], minlength=len(unique)).astype("<i8") for k in range(len(_WORD_COLUMNS))]
+        hashes = [_from_planes(h, len(h) // 8) for h in group["hash"]]
+        unique, inverse = np.unique(np.concatenate(hashes), return_inverse=True)
+        parts = np.concatenate([_from_planes(v, len(_WORD_COLUMNS) * len(h)).reshape(len(_WORD_COLUMNS), -1)
+                                for h, v in zip(hashes, group["values"], strict=True)], axis=1)
+        values = [np.bincount(inverse, weights=part, minlength=len(unique)).astype("<i8") for part in parts]
         write_bucket(folder, "words", bucket, {"hash": unique, **{c: narrow(v) for c, v in zip(_WORD_COLUMNS, values, strict=True)}})
         count, before = values[:2]
-        by_count = _array(group.pairs_by_count, "<i8").reshape(-1, 5).sum(axis=0)
         return pd.DataFrame({
             "bucket": [bucket], "size": [len(unique)], "tokens": [count.sum()], "distinct": [(count > 0).sum()],
-            "documents": [count[unique == END].sum()], "pairs": [by_count.tolist()],
+            "documents": [count[unique == END].sum()], "pairs": [[list(of) for of in group.pairs_by_count if of is not None]],
             "words": [[*(int((before == k).sum()) for k in (1, 2, 3, 4)), int((before > 0).sum())]]})
 
     return merge

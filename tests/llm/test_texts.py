@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -195,6 +196,25 @@ def test_language_model_probabilities_sum_to_one(spark):
         assert (10 ** logs[1::2]).sum() == pytest.approx(1)
 
 
+def test_training_stores_nothing_but_the_counts(spark):
+    texts = [" ".join(f"w{(i * j) % 997}" for j in range(60)) for i in range(100)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {name.split("-")[0] for name in os.listdir(model.pairs.folder.removeprefix("file:"))} == {"pairs", "words"}
+
+
+def test_pairs_are_sent_in_fewer_bytes_than_their_hashes():
+    rng = np.random.default_rng(0)
+    words = rng.integers(0, 1 << 63, 5000).astype(np.uint64)
+    tokens, contexts = words[rng.integers(0, 5000, (2, 100_000))]
+    row = language_model._pair_rows([(language_model.pair_hashes(contexts, tokens), contexts)], 3).to_pylist()
+    assert sum(len(x) for r in row for x in r.values() if isinstance(x, bytes)) < 8 * 100_000
+    sent = Counter()
+    for r in row:
+        for context, token, count in zip(*language_model._pairs_of_row(r["words"], r["followers"], r["token"], r["count"]), strict=True):
+            sent[int(context), int(token)] += int(count)
+    assert sent == Counter(zip(contexts.tolist(), tokens.tolist(), strict=True))
+
+
 def test_scoring_opens_each_file_of_counts_once_for_many_chunks(spark, monkeypatch):
     texts = [" ".join(f"w{(i * j) % 997}" for j in range(60)) for i in range(400)]
     model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
