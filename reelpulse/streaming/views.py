@@ -6,8 +6,8 @@ and restart neither loses nor repeats a report) and maintains a stored table:
 
 * ``watch_summary``: enriched views appended through the exactly-once file sink.
 * Daily and weekly active users: each (period, user) pair is kept once in
-  streaming state, however late it arrives, and the counts per period are
-  rewritten as a whole after every batch. No watermark drops state, since a
+  streaming state, however late it arrives, and every batch adds its new pairs
+  to the counts per period. No watermark drops state, since a
   report counts however late it comes; the state holds one entry per active
   user and period, the same as an exact distinct count needs.
 * Hourly windows and country-genre counts: running aggregates, rewritten
@@ -28,7 +28,7 @@ import datetime as _dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -81,23 +81,53 @@ def stream_watch_summary(views: DataFrame, movies: DataFrame, table: str, checkp
     return _start(summary, checkpoint, "append", table, every)
 
 
+def _count_active_users(views: DataFrame, start: Column, columns: list[Column], table: str, checkpoint: str,
+                        every: str | None) -> StreamingQuery:
+    """Keep a table of distinct users per period current; ``start`` is the first day of a view's period.
+
+    Streaming state holds the (period, user) pairs seen so far and passes on new ones only, so a batch adds
+    their number to the counts that the batch before it left. ``columns`` are the table's, from ``start``
+    and ``users``.
+    """
+    pairs = (marts.timed_views(clean_watch_logs(views)).select(start.alias("start"), "user_id")
+             .dropDuplicates(["start", "user_id"]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = batch.groupBy("start").agg(F.count(F.lit(1)).alias("users"))
+        if batch_id:
+            counts = counts.union(spark.read.schema(_COUNTS).parquet(_counts_folder(table, batch_id - 1)))
+        # A few rows: one task adds them up.
+        counts.coalesce(1).groupBy("start").agg(F.sum("users").alias("users")) \
+            .write.mode("overwrite").parquet(_counts_folder(table, batch_id))
+        spark.read.schema(_COUNTS).parquet(_counts_folder(table, batch_id)).select(*columns) \
+            .write.mode("overwrite").parquet(table)
+
+    return _start(pairs, checkpoint, "append", write, every)
+
+
+_COUNTS = "start date, users long"
+
+
+def _counts_folder(table: str, batch_id: int) -> str:
+    """Where a batch leaves its counts: beside the table, and never rewritten by another batch."""
+    return posixpath.join(f"{table}-counts", f"batch={batch_id}")
+
+
 def stream_daily_active_users(views: DataFrame, table: str, checkpoint: str,
                               every: str | None = None) -> StreamingQuery:
     """Keep ``daily_active_users`` current as reports arrive, by event date."""
-    pairs = (marts.timed_views(clean_watch_logs(views))
-             .select(calendar_date("timestamp").alias("date"), "user_id").dropDuplicates(["date", "user_id"]))
-    counts = pairs.groupBy("date").agg(F.count(F.lit(1)).alias("daily_active_users"))
-    return _start(counts, checkpoint, "complete", _overwrite(table), every)
+    columns = [F.col("start").alias("date"), F.col("users").alias("daily_active_users")]
+    return _count_active_users(views, calendar_date("timestamp"), columns, table, checkpoint, every)
 
 
 def stream_weekly_active_users(views: DataFrame, table: str, checkpoint: str,
                                every: str | None = None) -> StreamingQuery:
     """Keep ``weekly_active_users`` current as reports arrive, by ISO week of the event."""
-    pairs = (marts.timed_views(clean_watch_logs(views))
-             .select(iso_year("timestamp").alias("year"), iso_week("timestamp").alias("week"), "user_id")
-             .dropDuplicates(["year", "week", "user_id"]))
-    counts = pairs.groupBy("year", "week").agg(F.count(F.lit(1)).alias("weekly_active_users"))
-    return _start(counts, checkpoint, "complete", _overwrite(table), every)
+    day = calendar_date("timestamp")
+    columns = [iso_year("start").alias("year"), iso_week("start").alias("week"),
+               F.col("users").alias("weekly_active_users")]
+    return _count_active_users(views, F.date_sub(day, F.weekday(day)), columns, table, checkpoint, every)
 
 
 def stream_hourly_view_windows(views: DataFrame, table: str, checkpoint: str,

@@ -77,6 +77,24 @@ def test_active_users_by_day_and_week(spark):
     assert {(r["year"], r["week"]) for r in got.collect()} == {(2026, 52), (2026, 53), (2027, 1)}
 
 
+def test_active_users_keep_one_state_and_survive_a_repeated_batch(spark, tmp_path):
+    """Only the users seen are kept as state, and a batch that was stopped before its end counts once."""
+    source, (table, checkpoint) = str(tmp_path / "arrivals"), streams.stream_folder(str(tmp_path), "weekly")
+    for wave in (WAVE_1, WAVE_2):
+        spark.createDataFrame(wave, schemas.WATCH_LOGS).coalesce(1).write.mode("append").parquet(source)
+        query = streams.stream_weekly_active_users(streams.read_view_stream(spark, source), table, checkpoint)
+        query.awaitTermination()
+        assert len(query.lastProgress["stateOperators"]) == 1
+    want = _sorted(marts.weekly_active_users(cleaning.clean_watch_logs(spark.read.parquet(source))).collect())
+    assert _sorted(spark.read.parquet(table).collect()) == want
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    query = streams.stream_weekly_active_users(streams.read_view_stream(spark, source), table, checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert _sorted(spark.read.parquet(table).collect()) == want
+
+
 def test_hourly_windows_count_late_rows(spark):
     table, views = _run_two_waves(spark, streams.stream_hourly_view_windows)
     got = {r["window_start"]: (r["views"], r["watch_time"]) for r in spark.read.parquet(table).collect()}
