@@ -171,13 +171,14 @@ def stream_user_engagement_upsert(views: DataFrame, users: DataFrame, table: str
     writes the rows of the users it changed to a folder of its own, and readers
     take each user's newest row. No folder is rewritten by another batch: one
     that was stopped part-way is written again from its start after a restart.
-    The profiles are prepared once, when the stream starts.
+    The profiles are prepared once, when the stream starts, and joined where the
+    state lies, so that the totals are not shuffled a second time.
     """
-    totals = marts.per_user_totals(clean_watch_logs(views))
     profile = _prepared(users.select("user_id", "name", "country", "age_group", "signup_date"), "profiles")
+    totals = marts.per_user_totals(clean_watch_logs(views)).join(profile, "user_id", "left")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.join(profile, "user_id", "left").select(*marts.engagement_columns(as_of))
+        changed = batch.select(*marts.engagement_columns(as_of))
         changed.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
 
     return _start(totals, checkpoint, "update", upsert, every)

@@ -133,3 +133,19 @@ def test_user_engagement_upsert(spark, setting):
         spark, lambda s, t, c: streams.stream_user_engagement_upsert(s, users, t, c, as_of))
     got = streams.read_engagement_table(spark, table)
     assert _sorted(got.collect()) == _sorted(marts.user_engagement(views, users, as_of).collect())
+
+
+def test_profiles_are_joined_where_the_totals_lie(spark, setting, tmp_path):
+    """The shuffles of a batch are those of the views and the profiles; the totals are not shuffled again."""
+    _, users = setting
+    source = str(tmp_path / "arrivals")
+    spark.createDataFrame(WAVE_1, schemas.WATCH_LOGS).write.parquet(source)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = streams.stream_user_engagement_upsert(streams.read_view_stream(spark, source), users,
+                                                      *streams.stream_folder(str(tmp_path), "users"))
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = query._jsq.explainInternal(False)
+    assert "Join" in plan and plan.count("Exchange hashpartitioning") == 2
